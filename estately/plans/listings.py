@@ -241,3 +241,15 @@ def deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     from estately.operators.ingest import dedupe_listings
     return dedupe_listings(cleaned_listings(spark, data_dir))
 
+
+
+def _description_sql() -> str:
+    cols = [c for c in S.LISTING_COLUMNS if c not in S.CONTACT_COLUMNS]
+    # Values in the table are integers, short texts, ISO dates and doubles below
+    # 1e7, whose DuckDB text equals Spark's (e.g. '1500.0').
+    lines = ", ".join(f"'{c}: ' || coalesce({c}::VARCHAR, 'None')" for c in cols)
+    return (f"SELECT property_id, concat_ws(chr(10), {lines}) AS description\n"
+            f"FROM ({CLEANED_LISTINGS_SQL}) AS c")
+
+
+LISTING_DESCRIPTIONS_SQL = _description_sql()
