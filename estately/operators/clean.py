@@ -83,16 +83,21 @@ def fill_strings(df: DataFrame, value: str = "unknown", cols: list[str] | None =
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(value)) for c in cols})
 
 
-def clean_listings(df: DataFrame, numeric_fill: str = "zero") -> DataFrame:
+def clean_listings(df: DataFrame, numeric_fill: str = "zero", cols: list[str] | None = None
+                   ) -> DataFrame:
     """Trim and lower-case text, blanks to NULL, NULL numbers to 0, NULL text to 'unknown'.
 
     The order matters: whitespace-only text trims to '', becomes NULL, and
-    ends as 'unknown'. Dates are never filled.
+    ends as 'unknown'. Dates are never filled. ``cols`` limits the cleaning
+    to some columns and leaves the others as they are.
     """
-    return (df.transform(normalize_strings)
-              .transform(blank_to_null)
-              .transform(fill_numeric, numeric_fill)
-              .transform(fill_strings))
+    cols = cols if cols is not None else df.columns
+    strings = [c for c in S.string_columns(df.schema) if c in cols]
+    numbers = [c for c in S.numeric_columns(df.schema) if c in cols]
+    return (df.transform(normalize_strings, strings)
+              .transform(blank_to_null, strings)
+              .transform(fill_numeric, numeric_fill, numbers)
+              .transform(fill_strings, "unknown", strings))
 
 
 def conform_legacy_listings(df: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from estately import functions as EF
 from estately import schema as S
 
 
@@ -21,3 +23,230 @@ def dedupe_listings(df: DataFrame, key: str = "property_id") -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
     )
     return g.select(key, F.array_remove("_ids", F.col(key)).alias("other_ids"), "copies")
+
+
+def conform_submissions(subs: DataFrame) -> DataFrame:
+    """Map raw entry-form posts onto cleaned listing columns and vocabulary.
+
+    Text is trimmed of spaces and lower-cased with '' as NULL; 'sale' becomes
+    'buy'; flags become 'yes'/'no' (an IT hub 'yes'/'none'); the security
+    selections are joined in order ('none' when empty); free-text counts and
+    pincode are read as integers when they are integers; a sale's asking rate
+    becomes its owner price. Fields a form never carries are NULL.
+    """
+    def text(c: str):
+        return EF.clean_text(c)
+
+    def flag(c: str, no: str = "no"):
+        return F.when(F.col(c), "yes").when(~F.col(c), no)
+
+    def count(c: str):
+        return F.trim(F.col(c)).try_cast("int")
+
+    purpose = text("property_purpose")
+    purpose = F.when(purpose == "sale", "buy").otherwise(purpose)
+    null_str = F.lit(None).cast("string")
+    null_int = F.lit(None).cast("int")
+    cols = {
+        "property_id": null_str,
+        "city": text("city"),
+        "locality": text("locality"),
+        "property_purpose": purpose,
+        "house_type": text("house_type"),
+        "bhk": F.col("bhk"),
+        "house_floor": F.col("house_floor"),
+        "building_floor": F.col("building_floor"),
+        "property_age": F.col("property_age"),
+        "facing": text("facing"),
+        "square_feet": F.col("square_feet"),
+        "rent_monthly_cost": null_int,
+        "owner_price_per_sqft": F.when(purpose == "buy", F.col("cost_per_sqft")),
+        "gov_price_per_sqft": null_int,
+        "security": F.when(F.size("security") == 0, "none").otherwise(
+            F.lower(EF.join_choices("security"))),
+        "gym": flag("gym"),
+        "convention_hall": flag("convention_hall"),
+        "parking": text("parking"),
+        "water_supply": text("water_supply"),
+        "bathrooms": F.col("bathrooms"),
+        "balcony": F.col("balcony"),
+        "availability_date": F.col("availability_date"),
+        "deposit_cost": F.col("deposit_cost"),
+        "furnishing": text("furnishing"),
+        "hoa_fees": F.col("hoa_fees"),
+        "flooring_type": text("flooring_type"),
+        "roof_type": text("roof_type"),
+        "property_style": text("property_style"),
+        "view": text("view"),
+        "nearby_schools": count("nearby_schools"),
+        "nearby_hospitals": count("nearby_hospitals"),
+        "nearby_supermarkets": count("nearby_supermarkets"),
+        "it_hub_present": flag("it_hub_present", "none"),
+        "swimming_pool": flag("swimming_pool"),
+        "lot_shape": text("lot_shape"),
+        "sewer_system": text("sewer_system"),
+        "address": text("address"),
+        "owner_name": text("owner_name"),
+        "owner_email": text("owner_email"),
+        "owner_phone": null_str,
+        "pincode": count("pincode"),
+        "state": text("state"),
+        "photos": text("photos"),
+    }
+    return subs.select("submission_id", "submitted_at",
+                       *[cols[c].cast(t).alias(c) for c, t in S.LISTING_FIELDS])
+
+
+def identity(df: DataFrame) -> list:
+    """The identity columns of a listing or submission, normalised for comparison.
+
+    Text is trimmed and lower-cased with '' as NULL, and the form's 'sale' is
+    read as 'buy'; compare them NULL-safely.
+    """
+    out = []
+    for c in S.IDENTITY_COLUMNS:
+        if isinstance(df.schema[c].dataType, T.StringType):
+            v = EF.clean_text(c)
+            if c == "property_purpose":
+                v = F.when(v == "sale", "buy").otherwise(v)
+        else:
+            v = F.col(c).cast("long")
+        out.append(v.alias(f"id_{c}"))
+    return out
+
+
+ID_COLS = [f"id_{c}" for c in S.IDENTITY_COLUMNS]
+
+
+def _join_on_identity(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on the identity columns, NULL equal to NULL, keeping the left's copies."""
+    r = right.select(*[F.col(c).alias(f"r_{c}") if c in ID_COLS else F.col(c)
+                       for c in right.columns])
+    cond = None
+    for c in ID_COLS:
+        e = F.col(c).eqNullSafe(F.col(f"r_{c}"))
+        cond = e if cond is None else cond & e
+    return left.join(r, cond, how).drop(*[f"r_{c}" for c in ID_COLS])
+
+
+def stored_identities(listings: DataFrame) -> DataFrame:
+    """One row per stored identity with the smallest property id holding it."""
+    return (listings.select(*identity(listings), "property_id")
+            .groupBy(*ID_COLS).agg(F.min("property_id").alias("matched_property_id")))
+
+
+def find_duplicates(subs: DataFrame, listings: DataFrame,
+                    order: list[str] = ("submitted_at", "submission_id"),
+                    prior: DataFrame | None = None) -> DataFrame:
+    """Status of each submission: 'stored', 'repeat' (of an earlier one) or 'new'.
+
+    ``order`` ranks submissions; the earliest one per identity comes from an
+    aggregation (partial per partition), not a sort of each identity's rows.
+    ``prior`` holds submissions accepted before these (with their
+    ``submission_id``); matching one of them is a repeat.
+    """
+    s = subs.select(*dict.fromkeys(["submission_id", *order]), *identity(subs))
+    rank = F.struct(*[F.col(c) for c in order])
+    first = s.groupBy(*ID_COLS).agg(
+        F.min_by("submission_id", rank).alias("first_submission_id"))
+    stored = stored_identities(listings)
+    j = _join_on_identity(s, first, "left")
+    j = _join_on_identity(j, stored, "left")
+    earlier = F.col("first_submission_id") != F.col("submission_id")
+    if prior is not None:
+        seen = (prior.select(*identity(prior), "submission_id").groupBy(*ID_COLS)
+                .agg(F.min("submission_id").alias("_prior_id")))
+        j = _join_on_identity(j, seen, "left").withColumn(
+            "first_submission_id", F.coalesce("_prior_id", "first_submission_id"))
+        earlier = F.col("_prior_id").isNotNull() | earlier
+    status = (F.when(F.col("matched_property_id").isNotNull(), "stored")
+              .when(earlier, "repeat")
+              .otherwise("new"))
+    return j.select("submission_id", status.alias("status"), "matched_property_id",
+                    "first_submission_id", *ID_COLS)
+
+
+def append_listings(existing: DataFrame, new: DataFrame) -> DataFrame:
+    """Bag union by column name; columns only one side has are NULL on the other."""
+    return existing.unionByName(new, allowMissingColumns=True)
+
+
+def content_hash(df: DataFrame, cols: list[str]) -> "F.Column":
+    """SHA-256 hex of a row's values in ``cols``, stable across runs and partitionings."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+
+
+def _candidate(h, attempt: int, prefix: str, width: int):
+    digest = F.col(h) if attempt == 0 else F.sha2(F.concat(F.col(h), F.lit(f":{attempt}")), 256)
+    return F.concat(F.lit(prefix), F.upper(F.substring(digest, 1, width)))
+
+
+def assign_ids(new: DataFrame, taken_ids: DataFrame, key: str = "submission_id",
+               content_cols: list[str] | None = None, prefix: str = S.PROPERTY_ID_PREFIX,
+               width: int = 6, max_rounds: int = 64) -> DataFrame:
+    """Give each row of ``new`` an id of ``prefix`` plus ``width`` upper-case hex digits.
+
+    The first candidate comes from a hash of the row's content, so the same
+    rows get the same ids on every run. Candidates held by ``taken_ids``
+    (compared case-insensitively) or by another row are retried with the next
+    hash; among rows wanting the same free id the smallest content hash (then
+    key) wins.
+    Each round is one anti-join and one aggregation, and its result is
+    checkpointed so lineage stays short. Fails when the id space cannot hold
+    the rows, or after ``max_rounds``.
+    """
+    spark = new.sparkSession
+    cols = content_cols or [c for c in new.columns if c != key]
+    # Materialised first: every round joins it with itself, and re-planning the
+    # caller's whole input per round would be slow.
+    pending = new.select(key, content_hash(new, cols).alias("_h")).checkpoint()
+    taken = taken_ids.select(F.upper(F.col(taken_ids.columns[0])).alias("_taken"))
+    taken = taken.filter(F.length("_taken") == len(prefix) + width).distinct()
+    n_new, n_taken = pending.count(), taken.count()
+    if n_new > 16 ** width - n_taken:
+        raise ValueError(f"{n_new} rows need ids but only {16 ** width - n_taken} of "
+                         f"{prefix}{'X' * width} are free")
+    done = None
+    for attempt in range(max_rounds):
+        if n_new == 0:
+            break
+        cand = pending.withColumn("_id", _candidate("_h", attempt, prefix, width))
+        free = cand.join(taken, cand["_id"] == taken["_taken"], "left_anti")
+        best = free.groupBy(F.col("_id").alias("_bid")).agg(
+            F.min(F.struct("_h", key)).alias("_win"))
+        won = free.join(best, (F.col("_id") == F.col("_bid"))
+                        & (F.col("_h") == F.col("_win._h")) & (F.col(key) == F.col(f"_win.{key}")),
+                        "left_semi").select(key, "_h", "_id").checkpoint()
+        done = won if done is None else done.unionByName(won)
+        taken = taken.unionByName(won.select(F.col("_id").alias("_taken")))
+        pending = pending.join(won.select(key), key, "left_anti").checkpoint()
+        n_new = pending.count()
+    if n_new:
+        raise RuntimeError(f"{n_new} rows still have no free id after {max_rounds} rounds")
+    if done is None:
+        return new.select(key, F.lit(None).cast("string").alias("property_id")).limit(0)
+    return done.select(key, F.col("_id").alias("property_id"))
+
+
+def submission_statuses(subs: DataFrame, listings: DataFrame,
+                        order: list[str] = ("submitted_at", "submission_id"),
+                        prior: DataFrame | None = None) -> DataFrame:
+    """Status and reasons of each distinct submission before ids are given.
+
+    'invalid' when a form rule fails (reasons = failed rules); else
+    'duplicate' when a listing or an earlier valid submission has the same
+    identity (reasons ['stored'] or ['repeat']); else 'accepted'.
+    """
+    from estately.operators.validate import submission_rules, violations
+    checked = subs.withColumn("_violations", violations(submission_rules()))
+    valid = checked.filter(F.size("_violations") == 0)
+    dup = find_duplicates(valid, listings, list(order), prior).select(
+        "submission_id", F.col("status").alias("_dup"))
+    j = checked.select("submission_id", "_violations").join(dup, "submission_id", "left")
+    status = (F.when(F.size("_violations") > 0, "invalid")
+              .when(F.col("_dup").isin("stored", "repeat"), "duplicate")
+              .otherwise("accepted"))
+    reasons = (F.when(F.size("_violations") > 0, F.col("_violations"))
+               .when(F.col("_dup").isin("stored", "repeat"), F.array(F.col("_dup")))
+               .otherwise(F.array().cast("array<string>")))
+    return j.select("submission_id", status.alias("status"), reasons.alias("reasons"))

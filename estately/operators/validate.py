@@ -59,7 +59,7 @@ def listing_rules() -> list[Rule]:
 
 def _count_text_ok(c: str) -> Column:
     t = F.trim(F.col(c))
-    return (t == "") | t.rlike("^[0-9]+$")
+    return (t == "") | t.rlike(r"\A[0-9]+\z")
 
 
 def submission_rules() -> list[Rule]:
@@ -81,7 +81,7 @@ def submission_rules() -> list[Rule]:
         ("nearby_schools", _count_text_ok("nearby_schools")),
         ("nearby_hospitals", _count_text_ok("nearby_hospitals")),
         ("nearby_supermarkets", _count_text_ok("nearby_supermarkets")),
-        ("pincode", F.trim(F.col("pincode")).rlike("^[0-9]{6}$")),
+        ("pincode", F.trim(F.col("pincode")).rlike(r"\A[0-9]{6}\z")),
         ("owner_email", F.trim(F.col("owner_email")) != ""),
     ]
 
@@ -93,7 +93,10 @@ def valuation_rules(columns: Sequence[str]) -> list[Rule]:
     """
     rules: list[Rule] = []
     for c in columns:
-        if c in S.FORM_RANGES:
+        if c == "deposit_cost":
+            lo, hi = S.FORM_RANGES[c]
+            rules.append((c, (F.col("property_purpose") != "rent") | _between(c, lo, hi)))
+        elif c in S.FORM_RANGES:
             lo, hi = S.FORM_RANGES[c]
             rules.append((c, _between(c, lo, hi)))
         elif c in S.FORM_CHOICES:
@@ -107,7 +110,7 @@ def valuation_rules(columns: Sequence[str]) -> list[Rule]:
 def iso_date(text: Column) -> Column:
     """The date an ISO 'YYYY-MM-DD' text names, or NULL when it is not a real date."""
     t = F.trim(text)
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    return F.when(t.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                   F.try_to_date(t, "yyyy-MM-dd"))
 
 
