@@ -307,3 +307,64 @@ def retrained_after_ingest(spark: SparkSession, data_dir: str, store: str | None
     report = training_report(model, rows, M.SALE)
     total = M.model_rows(cleaned, M.SALE).count()
     return report.select(F.lit(total).cast("long").alias("total_rows"), "*")
+
+
+def _sale_rows_with_features() -> str:
+    from estately.plans.listings import _MONTHS_SQL
+    return f"""SELECT *,
+  bhk::BIGINT * square_feet::BIGINT AS bhk_sqft,
+  {_MONTHS_SQL} AS months_to_availability,
+  (CASE WHEN photos IS NOT NULL THEN 1 ELSE 0 END) AS has_photos,
+  ((CASE WHEN gym = 'yes' THEN 1 ELSE 0 END) + (CASE WHEN swimming_pool = 'yes' THEN 1 ELSE 0 END)
+   + (CASE WHEN security <> 'none' THEN 1 ELSE 0 END)
+   + (CASE WHEN convention_hall = 'yes' THEN 1 ELSE 0 END)) AS amenity_score,
+  (CASE WHEN it_hub_present <> 'none' THEN 1 ELSE 0 END) AS near_it_hub
+FROM c WHERE property_purpose = 'buy'"""
+
+
+LISTING_FEATURES_JOIN = _sale_rows_with_features()
+
+_CATS = ", ".join(M.SALE.categoricals)
+_CAT_ORDER = ", ".join(f"('{c}', {i})" for i, c in enumerate(M.SALE.categoricals))
+_SALE_SPLIT = f"""c AS ({CLEANED_LISTINGS_SQL}),
+t AS (SELECT * FROM c WHERE property_purpose = 'buy' AND {_SPLIT_SQL}),
+lv AS (
+  SELECT column_name, level, rows,
+         (row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, level ASC) - 1)
+           ::INTEGER AS level_index
+  FROM (SELECT column_name, level, count(*)::BIGINT AS rows
+        FROM (UNPIVOT (SELECT {_CATS} FROM t) ON {_CATS} INTO NAME column_name VALUE level)
+        GROUP BY ALL)
+),
+w AS (SELECT column_name, count(*)::INTEGER AS width FROM lv GROUP BY column_name)"""
+
+INDEX_CATEGORIES_SQL = f"""WITH {_SALE_SPLIT}
+SELECT column_name, level, level_index, rows FROM lv"""
+
+ONE_HOT_CATEGORIES_SQL = f"""WITH {_SALE_SPLIT},
+u AS (UNPIVOT (SELECT property_id, {_CATS} FROM c WHERE property_purpose = 'buy')
+      ON {_CATS} INTO NAME column_name VALUE level)
+SELECT u.property_id, u.column_name, coalesce(w.width, 0) AS width, lv.level_index AS slot
+FROM u LEFT JOIN lv USING (column_name, level) LEFT JOIN w USING (column_name)"""
+
+_NUMERIC_LIST = ", ".join(f"{c}::DOUBLE" for c in M.SALE.numerics)
+
+ASSEMBLE_FEATURES_SQL = f"""WITH {_SALE_SPLIT},
+s AS MATERIALIZED (
+  SELECT row_number() OVER () AS rid, * FROM ({LISTING_FEATURES_JOIN}) AS x
+),
+o AS (SELECT * FROM (VALUES {_CAT_ORDER}) AS o(column_name, ord)),
+u AS (UNPIVOT (SELECT rid, {_CATS} FROM s) ON {_CATS} INTO NAME column_name VALUE level),
+b AS (
+  SELECT u.rid, o.ord,
+         list_transform(range(w.width), lambda i: CASE WHEN i = lv.level_index THEN 1.0
+                                                       ELSE 0.0 END) AS blk
+  FROM u JOIN o USING (column_name) JOIN w USING (column_name)
+  LEFT JOIN lv USING (column_name, level)
+),
+f AS (SELECT rid, flatten(list(blk ORDER BY ord)) AS onehot FROM b GROUP BY rid)
+SELECT s.property_id,
+       list_concat([{_NUMERIC_LIST}, bhk_sqft::DOUBLE, coalesce(months_to_availability, 0.0),
+                    amenity_score::DOUBLE, has_photos::DOUBLE, near_it_hub::DOUBLE],
+                   f.onehot)::DOUBLE[] AS features
+FROM s JOIN f USING (rid)"""
