@@ -100,6 +100,17 @@ def clean_listings(df: DataFrame, numeric_fill: str = "zero", cols: list[str] |
               .transform(fill_strings, "unknown", strings))
 
 
+def cleaned_column(df: DataFrame, c: str, fill: str = "unknown"):
+    """The cleaned value of one column as an expression, leaving the column itself alone."""
+    dtype = df.schema[c].dataType
+    col = F.col(c)
+    if isinstance(dtype, T.StringType):
+        return F.coalesce(F.nullif(F.lower(F.trim(col)), F.lit("")), F.lit(fill))
+    if c in S.numeric_columns(df.schema):
+        return F.coalesce(col, F.lit(0).cast(dtype))
+    return col
+
+
 def conform_legacy_listings(df: DataFrame) -> DataFrame:
     """Rewrite entry-form spellings in cleaned listings to the model vocabulary.
 

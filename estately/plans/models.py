@@ -221,9 +221,16 @@ def group_slope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepared_requests(requests: DataFrame, spec: M.ModelSpec,
                       as_of: _dt.date = S.DEFAULT_AS_OF) -> DataFrame:
-    """Valuation requests of a purpose: defaults, violations, listing cleaning, features."""
+    """Valuation requests of a purpose: defaults, violations, listing cleaning, features.
+
+    ``fields`` keeps the defaulted request as 'field: value' lines, before
+    cleaning, for prompts.
+    """
+    from estately.operators.advice import field_lines
     req = V.apply_defaults(requests.filter(F.col("property_purpose") == spec.purpose))
     req = V.add_violations(req, V.valuation_rules(forms.VALUATION_COLUMNS))
+    req = req.withColumn("fields", field_lines(
+        [c for c in forms.VALUATION_COLUMNS if c in req.columns]))
     text = [c for c in S.string_columns(req.schema) if c != "availability_date"]
     nums = [c for c in S.numeric_columns(req.schema) if c != "request_id"]
     cleaned = C.clean_listings(req, cols=text + nums).withColumn(

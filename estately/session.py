@@ -35,3 +35,28 @@ def storage_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the storage root for one run of a job."""
     return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark application).
+
+    Workers unpickle functions that live in the package, so they need its
+    code; a zip of it is added with ``addPyFile``, which distributes it to
+    every executor. Does nothing when workers already import it.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    base = tempfile.mkdtemp(prefix="estately-code-")
+    archive = shutil.make_archive(os.path.join(base, "estately"), "zip",
+                                  root_dir=os.path.dirname(pkg), base_dir=os.path.basename(pkg))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
