@@ -48,9 +48,20 @@ def read_store(spark: SparkSession, root: str, before_batch: int | None = None,
     return df if with_batch else df.drop("batch")
 
 
-def read_statuses(spark: SparkSession, root: str) -> DataFrame:
+STATUS_SCHEMA = T.StructType([
+    T.StructField("submission_id", T.LongType()), T.StructField("status", T.StringType()),
+    T.StructField("reasons", T.ArrayType(T.StringType())),
+    T.StructField("property_id", T.StringType()), T.StructField("batch", T.LongType())])
+
+
+def read_statuses(spark: SparkSession, root: str, before_batch: int | None = None
+                  ) -> DataFrame:
+    """Status, reasons and id of every submission decided so far."""
     d = _dir(root, "status")
-    return spark.read.option("basePath", d).parquet(d).drop("batch")
+    df = read_or_empty(spark, d, STATUS_SCHEMA, basePath=d)
+    if before_batch is not None:
+        df = df.filter(F.col("batch") < before_batch)
+    return df.drop("batch")
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
