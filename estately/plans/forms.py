@@ -11,7 +11,7 @@ from estately.operators import ingest as I
 from estately.operators import listing_store as LS
 from estately.operators import validate as V
 from estately.plans.common import distinct_by, load, sql_list
-from estately.plans.listings import CLEANED_LISTINGS_SQL
+from estately.plans.listings import CLEAN_EXPRS, CLEANED_LISTINGS_SQL
 from estately.session import new_run_dir
 from estately.sources import csv as CSV
 from estately.sources import versioned as VT
@@ -25,7 +25,7 @@ def _rules_sql(rules: list[tuple[str, str]]) -> str:
 
 _LOCALITIES = sql_list([x.lower() for x in S.LOCALITIES])
 
-VALIDATE_LISTINGS_SQL = f"""SELECT property_id, {_rules_sql([
+_LISTING_RULES_SQL = [
     ("bhk", "bhk BETWEEN 1 AND 10"),
     ("house_floor", "house_floor BETWEEN 0 AND 50"),
     ("building_floor", "building_floor BETWEEN 1 AND 50"),
@@ -42,9 +42,19 @@ VALIDATE_LISTINGS_SQL = f"""SELECT property_id, {_rules_sql([
     ("property_purpose", "property_purpose IN ('buy', 'rent')"),
     ("locality", f"lower(locality) IN ({_LOCALITIES})"),
     ("house_type", f"house_type IN ({sql_list(S.FORM_CHOICES['house_type'])})"),
-])} AS violations
+]
+
+VALIDATE_LISTINGS_SQL = f"""SELECT property_id, {_rules_sql(_LISTING_RULES_SQL)} AS violations
 FROM ({CLEANED_LISTINGS_SQL}) AS c"""
 
+_CLEANED_WITH_ROW = ", ".join(f"{e} AS {n}" for n, e in CLEAN_EXPRS.items())
+
+# Listings as stored, each with the failed rules of its cleaned form.
+IMPORT_LISTINGS_CSV_SQL = f"""WITH r AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM listings),
+v AS (SELECT rid, {_rules_sql(_LISTING_RULES_SQL)} AS violations
+      FROM (SELECT rid, {_CLEANED_WITH_ROW} FROM r) AS c)
+SELECT {", ".join(S.LISTING_COLUMNS)}, violations FROM r JOIN v USING (rid)"""
+
 
 def _count_ok(c: str) -> str:
     return f"(trim({c}, ' ') = '' OR regexp_full_match(trim({c}, ' '), '[0-9]+'))"
