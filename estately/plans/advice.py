@@ -53,12 +53,25 @@ def described_listings(listings: DataFrame) -> DataFrame:
 
 
 def shortlist_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per search request, a prompt presenting its shortlisted listings without contacts."""
+    """Per search request, a prompt presenting its shortlisted listings without contacts.
+
+    The shortlist runs on narrow rows (id, search keys and a 64-bit
+    fingerprint of the whole row); only the rows it keeps are then described,
+    found again by id and fingerprint with a semi-join, so the long text is
+    built for at most ten rows per criteria tuple instead of for every listing.
+    """
     requests = distinct_by(load(spark, data_dir, "search_requests"), "request_id")
-    listings = described_listings(load(spark, data_dir, "listings"))
-    top = SR.shortlist(listings, requests, n=10,
-                       listing_cols=("property_id", "description"))
-    return AD.recommendation_prompts(requests, top)
+    listings = load(spark, data_dir, "listings")
+    listings = listings.withColumn("_row", F.xxhash64(*listings.columns))
+    top = SR.shortlist(listings, requests, n=10, listing_cols=("property_id", "_row"))
+    wanted = top.select("property_id", "_row").distinct()
+    described = (described_listings(listings.join(wanted, ["property_id", "_row"], "left_semi")
+                                    .drop("_row").withColumn("_row", F.xxhash64(
+                                        *[c for c in listings.columns if c != "_row"])))
+                 .select("property_id", "_row", "description")
+                 .dropDuplicates(["property_id", "_row"]))
+    shortlisted = top.join(described, ["property_id", "_row"], "inner")
+    return AD.recommendation_prompts(requests, shortlisted)
 
 
 def completed_prompts(spark: SparkSession, data_dir: str,
