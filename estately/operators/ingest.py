@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from estately import functions as EF
 from estately import schema as S
+from estately.operators.joins import keys_not_in
 
 
 def dedupe_listings(df: DataFrame, key: str = "property_id") -> DataFrame:
@@ -126,13 +127,8 @@ def _join_on_identity(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     for c in ID_COLS:
         e = F.col(c).eqNullSafe(F.col(f"r_{c}"))
         cond = e if cond is None else cond & e
-    return left.join(r, cond, how).drop(*[f"r_{c}" for c in ID_COLS])
-
-
-def stored_identities(listings: DataFrame) -> DataFrame:
-    """One row per stored identity with the smallest property id holding it."""
-    return (listings.select(*identity(listings), "property_id")
-            .groupBy(*ID_COLS).agg(F.min("property_id").alias("matched_property_id")))
+    out = left.join(r, cond, how)
+    return out if how in ("left_semi", "left_anti") else out.drop(*[f"r_{c}" for c in ID_COLS])
 
 
 def find_duplicates(subs: DataFrame, listings: DataFrame,
@@ -149,13 +145,19 @@ def find_duplicates(subs: DataFrame, listings: DataFrame,
     rank = F.struct(*[F.col(c) for c in order])
     first = s.groupBy(*ID_COLS).agg(
         F.min_by("submission_id", rank).alias("first_submission_id"))
-    stored = stored_identities(listings)
+    # Only stored rows whose identity occurs among these submissions matter:
+    # the semi-join lets a large store be filtered without being shuffled.
+    wanted = s.select(*ID_COLS).distinct()
+    candidates = _join_on_identity(listings.select(*identity(listings), "property_id"), wanted,
+                                   "left_semi")
+    stored = candidates.groupBy(*ID_COLS).agg(F.min("property_id").alias("matched_property_id"))
     j = _join_on_identity(s, first, "left")
     j = _join_on_identity(j, stored, "left")
     earlier = F.col("first_submission_id") != F.col("submission_id")
     if prior is not None:
-        seen = (prior.select(*identity(prior), "submission_id").groupBy(*ID_COLS)
-                .agg(F.min("submission_id").alias("_prior_id")))
+        seen = (_join_on_identity(prior.select(*identity(prior), "submission_id"), wanted,
+                                  "left_semi")
+                .groupBy(*ID_COLS).agg(F.min("submission_id").alias("_prior_id")))
         j = _join_on_identity(j, seen, "left").withColumn(
             "first_submission_id", F.coalesce("_prior_id", "first_submission_id"))
         earlier = F.col("_prior_id").isNotNull() | earlier
@@ -211,7 +213,7 @@ def assign_ids(new: DataFrame, taken_ids: DataFrame, key: str = "submission_id",
         if n_new == 0:
             break
         cand = pending.withColumn("_id", _candidate("_h", attempt, prefix, width))
-        free = cand.join(taken, cand["_id"] == taken["_taken"], "left_anti")
+        free = keys_not_in(cand, taken.withColumnRenamed("_taken", "_id"), ["_id"])
         best = free.groupBy(F.col("_id").alias("_bid")).agg(
             F.min(F.struct("_h", key)).alias("_win"))
         won = free.join(best, (F.col("_id") == F.col("_bid"))
