@@ -168,10 +168,12 @@ def fit_model(train: DataFrame, spec: ModelSpec, full_rank: bool = True, max_ite
     ``full_rank=False`` every training level keeps its indicator and MLlib
     falls back to its iterative solver on the singular normal equations.
     """
-    train = train.persist()
+    encoder = fit_encoder(train, spec)
+    # The correlation and the regression each scan the training rows several
+    # times; they need only the assembled vector and the label, so those are
+    # what is kept in memory (spilling to disk) while fitting.
+    encoded = encoder.transform(train).select("features", spec.label).persist()
     try:
-        encoder = fit_encoder(train, spec)
-        encoded = encoder.transform(train)
         if full_rank:
             keep = independent_columns(encoded)
         else:
@@ -181,11 +183,10 @@ def fit_model(train: DataFrame, spec: ModelSpec, full_rank: bool = True, max_ite
                               predictionCol="prediction", fitIntercept=True, regParam=0.0,
                               elasticNetParam=0.0, standardization=True, solver="auto",
                               maxIter=max_iter, tol=tol)
-        designed = slicer.transform(encoded)
-        fitted = lr.fit(designed)
+        fitted = lr.fit(slicer.transform(encoded))
         return PipelineModel(stages=[*encoder.stages, slicer, fitted])
     finally:
-        train.unpersist()
+        encoded.unpersist()
 
 
 def unseen_flag(model: PipelineModel, spec: ModelSpec) -> Column:
