@@ -16,17 +16,21 @@ from pyspark.sql import SparkSession
 _CONF_KEY = "spark.checkpoint.dir"
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for this session's written tables and checkpoints."""
     sc = spark.sparkContext
-    root = spark.conf.get(_CONF_KEY, None) or sc.getCheckpointDir()
+    root = (spark.conf.get(_CONF_KEY, None) or sc.getCheckpointDir()
+            or _LOCAL_ROOTS.get(sc.applicationId))
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{_CONF_KEY} is not set; a cluster session needs shared storage for "
                 "checkpoints and written tables")
         root = tempfile.mkdtemp(prefix="estately-")
-        spark.conf.set(_CONF_KEY, root)
+        _LOCAL_ROOTS[sc.applicationId] = root
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -41,18 +45,18 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per Spark application).
+    """Make this package importable by Python workers of a local session.
 
     Workers unpickle functions that live in the package, so they need its
-    code; a zip of it is added with ``addPyFile``, which distributes it to
-    every executor. Does nothing when workers already import it.
+    code. A cluster deployment ships it with ``--py-files`` (or an installed
+    wheel); a local session gets a zip of it through ``addPyFile``, once.
     """
     import os
     import shutil
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     base = tempfile.mkdtemp(prefix="estately-code-")

@@ -31,13 +31,23 @@ def write_csv(df: DataFrame, uri: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**opts).csv(uri)
 
 
-def read_csv(spark: SparkSession, uri: str, schema: T.StructType, quarantine: bool = False
-             ) -> DataFrame:
+def read_csv(spark: SparkSession, uri: str, schema: T.StructType | None = None,
+             quarantine: bool = False) -> DataFrame:
     """Read headered CSV with a declared schema, checking the header against its names.
 
     With ``quarantine`` the result has an extra ``_corrupt_record`` column,
     holding the raw text of records that did not parse (their fields NULL).
+    Without a schema the types are inferred, which costs an extra pass over
+    the data and lets one stray value change a whole column's type; declare
+    the schema for anything recurring.
     """
+    if schema is None:
+        opts = dict(_COMMON)
+        opts.update(inferSchema=True, emptyValue=_EMPTY_MARK)
+        df = spark.read.options(**opts).csv(uri)
+        strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        return df.withColumns({c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(
+            F.col(c)) for c in strings})
     opts = dict(_COMMON)
     opts["emptyValue"] = _EMPTY_MARK
     opts["enforceSchema"] = False
