@@ -1,7 +1,9 @@
 """A listing store that submission batches append to, replay-safely.
 
-Layout: ``<root>/batch=<n>/`` holds the listing rows batch ``n`` appended;
-rows copied in at creation sit in batch -1. Rows appended from submissions
+Layout: ``<root>/rows/batch=<n>/`` holds the listing rows batch ``n``
+appended. The listings the store starts from are either referenced (the URI
+of an existing Parquet table, kept in ``<root>/_base`` and never copied or
+written) or copied in as batch -1. Rows appended from submissions
 keep their ``submission_id`` and ``submitted_at``. Batch ``n`` is decided
 against batches below ``n`` only and overwrites its own partitions (rows,
 statuses, rejects), so a batch run twice, after a failure or a stream
@@ -16,6 +18,7 @@ from pyspark.sql import types as T
 
 from estately import schema as S
 from estately.operators import ingest as I
+from estately.sources import versioned as VT
 from estately.sources.tables import read_or_empty
 
 INITIAL_BATCH = -1
@@ -29,20 +32,36 @@ def _dir(root: str, part: str) -> str:
     return f"{root.rstrip('/')}/{part}"
 
 
-def create_store(spark: SparkSession, root: str, listings: DataFrame) -> None:
-    """Seed the store with existing listing rows."""
+def create_store(spark: SparkSession, root: str, listings: DataFrame | str) -> None:
+    """Start a store from existing listings: a table URI is referenced, a DataFrame copied."""
+    if isinstance(listings, str):
+        VT.write_text(spark, _dir(root, "_base"), listings)
+        return
     seeded = I.append_listings(listings.select(*S.LISTING_COLUMNS),
                                spark.createDataFrame([], STORE_SCHEMA))
     seeded.select(*STORE_COLUMNS).write.mode("overwrite").parquet(
         _dir(root, f"rows/batch={INITIAL_BATCH}"))
 
 
+def store_exists(spark: SparkSession, root: str) -> bool:
+    """Whether a store was started at ``root`` (base reference or any rows)."""
+    return (VT.read_text(spark, _dir(root, "_base")) is not None
+            or read_store(spark, root).limit(1).count() > 0)
+
+
 def read_store(spark: SparkSession, root: str, before_batch: int | None = None,
                with_batch: bool = False) -> DataFrame:
     """Rows of the store, optionally only those of batches before ``before_batch``."""
     d = _dir(root, "rows")
     schema = T.StructType(STORE_SCHEMA.fields + [T.StructField("batch", T.LongType())])
     df = read_or_empty(spark, d, schema, basePath=d)
+    base = VT.read_text(spark, _dir(root, "_base"))
+    if base:
+        listed = spark.read.parquet(base).select(
+            *S.LISTING_COLUMNS, F.lit(None).cast("long").alias("submission_id"),
+            F.lit(None).cast("timestamp").alias("submitted_at"),
+            F.lit(INITIAL_BATCH).cast("long").alias("batch"))
+        df = listed.unionByName(df.select(*schema.names))
     if before_batch is not None:
         df = df.filter(F.col("batch") < before_batch)
     return df if with_batch else df.drop("batch")

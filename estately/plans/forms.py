@@ -15,6 +15,7 @@ from estately.plans.listings import CLEAN_EXPRS, CLEANED_LISTINGS_SQL
 from estately.session import new_run_dir
 from estately.sources import csv as CSV
 from estately.sources import versioned as VT
+from estately.sources.tables import table_path
 
 
 def _rules_sql(rules: list[tuple[str, str]]) -> str:
@@ -292,9 +293,13 @@ def appended_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seeded_listing_store(spark: SparkSession, data_dir: str, store: str | None = None) -> str:
-    """A new listing store under the storage root, seeded with a data folder's listings."""
+    """A new listing store under the storage root that starts from a data folder's listings.
+
+    The listing table is referenced, not copied: the store keeps only what
+    is appended to it.
+    """
     store = store or new_run_dir(spark, "listing-store")
-    LS.create_store(spark, store, load(spark, data_dir, "listings"))
+    LS.create_store(spark, store, table_path(data_dir, "listings"))
     return store
 
 
