@@ -70,3 +70,64 @@ def price_outliers(spark: SparkSession, data_dir: str, factor: int = OUTLIER_FAC
                     ).select("property_id", "locality", "owner_price_per_sqft",
                              "gov_price_per_sqft", F.round(own / gov, 4).alias("ratio"),
                              F.when(low, "low").otherwise("high").alias("kind"))
+
+
+OWNER_PORTFOLIOS_SQL = f"""WITH c AS ({CLEANED_LISTINGS_SQL})
+SELECT owner_email, count(*)::BIGINT AS listings,
+       count(*) FILTER (WHERE property_purpose = 'buy')::BIGINT AS sale_listings,
+       count(*) FILTER (WHERE property_purpose = 'rent')::BIGINT AS rental_listings,
+       count(DISTINCT locality)::BIGINT AS localities
+FROM c WHERE owner_email <> 'unknown'
+GROUP BY owner_email"""
+
+RENT_YIELD_SQL = f"""WITH c AS ({CLEANED_LISTINGS_SQL}),
+s AS (SELECT locality, house_type, avg(owner_price_per_sqft) AS sale_rate,
+             count(*) AS sales
+      FROM c WHERE property_purpose = 'buy' AND owner_price_per_sqft > 0
+      GROUP BY ALL),
+r AS (SELECT locality, house_type, avg(rent_monthly_cost / square_feet) AS rent_rate,
+             count(*) AS rentals
+      FROM c WHERE property_purpose = 'rent' AND rent_monthly_cost > 0 AND square_feet > 0
+      GROUP BY ALL)
+SELECT locality, house_type, sales::BIGINT AS sales, rentals::BIGINT AS rentals,
+       round(sale_rate, 2) AS avg_sale_rate, round(rent_rate, 4) AS avg_rent_rate,
+       round(12 * rent_rate / sale_rate, 6) AS gross_yield
+FROM s JOIN r USING (locality, house_type)"""
+
+
+def owner_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner email: listings held, for sale, for rent, and distinct localities.
+
+    Shows broker desks holding a large share of the stock. The counts are one
+    aggregation combined per partition; the distinct count first reduces to
+    (owner, locality) pairs, so a desk with very many listings is cheap.
+    """
+    c = C.clean_listings(load(spark, data_dir, "listings")).filter(
+        F.col("owner_email") != "unknown")
+    purpose = F.col("property_purpose")
+    return c.groupBy("owner_email").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count(F.when(purpose == "buy", 1)).alias("sale_listings"),
+        F.count(F.when(purpose == "rent", 1)).alias("rental_listings"),
+        F.countDistinct("locality").alias("localities"))
+
+
+def rent_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross rental yield per locality and house type: 12 x mean rent per sqft / mean sale rate.
+
+    Only pairs with both priced sales and priced rentals appear. Two
+    aggregations over the cleaned table and one join of their small results.
+    """
+    c = C.clean_listings(load(spark, data_dir, "listings"))
+    keys = ["locality", "house_type"]
+    s = c.filter((F.col("property_purpose") == "buy") & (F.col("owner_price_per_sqft") > 0)) \
+        .groupBy(*keys).agg(F.avg("owner_price_per_sqft").alias("sale_rate"),
+                            F.count(F.lit(1)).alias("sales"))
+    r = c.filter((F.col("property_purpose") == "rent") & (F.col("rent_monthly_cost") > 0)
+                 & (F.col("square_feet") > 0)) \
+        .groupBy(*keys).agg(F.avg(F.col("rent_monthly_cost") / F.col("square_feet"))
+                            .alias("rent_rate"), F.count(F.lit(1)).alias("rentals"))
+    return s.join(r, keys).select(
+        *keys, "sales", "rentals", F.round("sale_rate", 2).alias("avg_sale_rate"),
+        F.round("rent_rate", 4).alias("avg_rent_rate"),
+        F.round(12 * F.col("rent_rate") / F.col("sale_rate"), 6).alias("gross_yield"))
