@@ -242,9 +242,10 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_by(load(spark, data_dir, "valuation_requests"), "request_id")
 
 
-def value_requests(model: PipelineModel, requests: DataFrame, spec: M.ModelSpec) -> DataFrame:
+def value_requests(model: PipelineModel, requests: DataFrame, spec: M.ModelSpec,
+                   as_of: _dt.date = S.DEFAULT_AS_OF) -> DataFrame:
     """Scored requests with ``predicted`` and ``rounded`` (a sale's total price)."""
-    scored = M.score(model, prepared_requests(requests, spec), spec)
+    scored = M.score(model, prepared_requests(requests, spec, as_of), spec)
     rounded = (EF.total_price("prediction", "square_feet") if spec is M.SALE
                else EF.round_money("prediction"))
     return scored.withColumns({"predicted": F.col("prediction"), "rounded": rounded})

@@ -73,3 +73,32 @@ def test_level_order_and_training_only_encoding(spark):
 def test_group_slope_matches_closed_form(spark, small_dir):
     out = PM.group_slope(spark, small_dir).collect()
     assert len({r.slope for r in out}) == 1
+
+
+def test_one_property_equals_its_batch_row(spark, small_dir):
+    one = PM.one_property_value(spark, small_dir).first()
+    batch = (PM.sale_request_values if one.purpose == "buy" else PM.rent_request_values)(
+        spark, small_dir)
+    col = "price_per_sqft" if one.purpose == "buy" else "predicted_rent"
+    row = batch.filter(F.col("request_id") == one.request_id).first()
+    assert abs(row[col] - one.predicted) < 1e-9
+
+
+def test_reloaded_models_score_exactly_the_same(spark, small_dir):
+    rows = PM.reloaded_scores(spark, small_dir).collect()
+    assert rows and all(r.before == r.after for r in rows)
+    assert {r.purpose for r in rows} == {"buy", "rent"}
+
+
+def test_scoring_stream_equals_batch_valuation(spark, small_dir):
+    from estately.plans import streams
+    got = {r.request_id: (r.property_purpose, r.predicted, r.rounded)
+           for r in streams.streamed_valuations(spark, small_dir).collect()}
+    sale = {r.request_id: (r.price_per_sqft, r.total_price)
+            for r in PM.sale_request_values(spark, small_dir).collect()}
+    rent = {r.request_id: (r.predicted_rent, r.rent_rounded)
+            for r in PM.rent_request_values(spark, small_dir).collect()}
+    assert set(got) == set(sale) | set(rent)
+    for k, (purpose, predicted, rounded) in got.items():
+        want = sale[k] if purpose == "buy" else rent[k]
+        assert abs(predicted - want[0]) < 1e-6 and rounded == want[1]
