@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from estately.sources.tables import table_path
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of a data folder, spread over the session's cores.
-
-    A table stored as a few small files scans in as many tasks, which leaves
-    the heavy per-row work (cleaning 43 columns, building texts) on one core;
-    such a scan is spread round-robin over the default parallelism. A large
-    table already scans in more partitions than that and is left as it is.
-    Filters and column pruning still reach the scan through the repartition.
+def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The Parquet table ``name`` of a data folder.
+
+    With ``spread``, a table stored as a few small files (which scans in as
+    few tasks) is spread round-robin over the session's default parallelism,
+    so heavy per-row work (cleaning 43 columns, building texts, encoding)
+    does not run on one core. A large table already scans in more partitions
+    than that and is left as it is; light jobs (joins on a few key columns)
+    skip the extra shuffle. Filters and column pruning still reach the scan.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
     return df
 
 

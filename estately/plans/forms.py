@@ -51,7 +51,8 @@ FROM ({CLEANED_LISTINGS_SQL}) AS c"""
 _CLEANED_WITH_ROW = ", ".join(f"{e} AS {n}" for n, e in CLEAN_EXPRS.items())
 
 # Listings as stored, each with the failed rules of its cleaned form.
-IMPORT_LISTINGS_CSV_SQL = f"""WITH r AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM listings),
+IMPORT_LISTINGS_CSV_SQL = f"""WITH r AS MATERIALIZED (
+  SELECT row_number() OVER () AS rid, * FROM listings),
 v AS (SELECT rid, {_rules_sql(_LISTING_RULES_SQL)} AS violations
       FROM (SELECT rid, {_CLEANED_WITH_ROW} FROM r) AS c)
 SELECT {", ".join(S.LISTING_COLUMNS)}, violations FROM r JOIN v USING (rid)"""
@@ -230,8 +231,8 @@ def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_violations(spark: SparkSession, data_dir: str, quarantine: str | None = None
                        ) -> DataFrame:
     """Failed form rules of every cleaned listing; violating rows go to a quarantine table."""
-    checked = V.add_violations(C.clean_listings(load(spark, data_dir, "listings")),
-                               V.listing_rules())
+    listings = load(spark, data_dir, "listings", spread=True)
+    checked = V.add_violations(C.clean_listings(listings), V.listing_rules())
     quarantine = quarantine or new_run_dir(spark, "listing-quarantine")
     VT.replace_table(checked.filter(F.size("violations") > 0), quarantine)
     return checked.select("property_id", "violations")
@@ -312,7 +313,8 @@ def ingested_submissions(spark: SparkSession, data_dir: str, store: str | None =
 
 def listing_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Cleaned, conformed listings as a Parquet table partitioned by purpose, read back."""
-    df = C.conform_legacy_listings(C.clean_listings(load(spark, data_dir, "listings")))
+    listings = load(spark, data_dir, "listings", spread=True)
+    df = C.conform_legacy_listings(C.clean_listings(listings))
     root = root or new_run_dir(spark, "listing-table")
     VT.replace_table(df, root, partition_by=["property_purpose"])
     return VT.read_current(spark, root, schema=S.LISTING_SCHEMA).select(*S.LISTING_COLUMNS)
@@ -321,7 +323,7 @@ def listing_store(spark: SparkSession, data_dir: str, root: str | None = None) -
 def exported_csv(spark: SparkSession, data_dir: str, uri: str | None = None) -> DataFrame:
     """Write the listings as headered CSV and return the export read back."""
     uri = uri or new_run_dir(spark, "listings-csv")
-    CSV.write_csv(load(spark, data_dir, "listings"), uri)
+    CSV.write_csv(load(spark, data_dir, "listings", spread=True), uri)
     return CSV.read_csv(spark, uri, S.LISTING_SCHEMA)
 
 

@@ -139,7 +139,7 @@ FROM g"""
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "listings")
+    return load(spark, data_dir, "listings", spread=True)
 
 
 def cleaned_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def locality_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     combined per partition before the shuffle, so a dominant locality costs no
     more than the others.
     """
-    c = C.clean_listings(load(spark, data_dir, "listings"))
+    c = C.clean_listings(load(spark, data_dir, "listings", spread=True))
     buy = c.filter((F.col("property_purpose") == "buy") & (F.col("owner_price_per_sqft") > 0)) \
         .select(F.lit("buy").alias("purpose"), "locality",
                 F.col("owner_price_per_sqft").cast("long").alias("price"))
@@ -62,7 +62,7 @@ def price_outliers(spark: SparkSession, data_dir: str, factor: int = OUTLIER_FAC
     These are the likely typos (a rate typed tiny, or a hundred times too
     large) that would distort the sale model; a filter, no shuffle.
     """
-    c = C.clean_listings(load(spark, data_dir, "listings"))
+    c = C.clean_listings(load(spark, data_dir, "listings", spread=True))
     own, gov = F.col("owner_price_per_sqft"), F.col("gov_price_per_sqft")
     low = own.cast("long") * factor < gov
     high = own > gov.cast("long") * factor
@@ -102,7 +102,7 @@ def owner_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregation combined per partition; the distinct count first reduces to
     (owner, locality) pairs, so a desk with very many listings is cheap.
     """
-    c = C.clean_listings(load(spark, data_dir, "listings")).filter(
+    c = C.clean_listings(load(spark, data_dir, "listings", spread=True)).filter(
         F.col("owner_email") != "unknown")
     purpose = F.col("property_purpose")
     return c.groupBy("owner_email").agg(
@@ -118,7 +118,7 @@ def rent_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     Only pairs with both priced sales and priced rentals appear. Two
     aggregations over the cleaned table and one join of their small results.
     """
-    c = C.clean_listings(load(spark, data_dir, "listings"))
+    c = C.clean_listings(load(spark, data_dir, "listings", spread=True))
     keys = ["locality", "house_type"]
     s = c.filter((F.col("property_purpose") == "buy") & (F.col("owner_price_per_sqft") > 0)) \
         .groupBy(*keys).agg(F.avg("owner_price_per_sqft").alias("sale_rate"),

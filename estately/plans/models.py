@@ -62,7 +62,7 @@ WHERE NOT s.tr"""
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.clean_listings(load(spark, data_dir, "listings"))
+    return C.clean_listings(load(spark, data_dir, "listings", spread=True))
 
 
 def split_rows(cleaned: DataFrame, spec: M.ModelSpec, as_of: _dt.date = S.DEFAULT_AS_OF
