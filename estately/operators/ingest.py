@@ -197,7 +197,8 @@ def assign_ids(new: DataFrame, taken_ids: DataFrame, key: str = "submission_id",
     checkpointed so lineage stays short. Fails when the id space cannot hold
     the rows, or after ``max_rounds``.
     """
-    spark = new.sparkSession
+    from estately.session import storage_root
+    storage_root(new.sparkSession)  # checkpoints go to the session's shared folder
     cols = content_cols or [c for c in new.columns if c != key]
     # Materialised first: every round joins it with itself, and re-planning the
     # caller's whole input per round would be slow.
