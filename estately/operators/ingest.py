@@ -205,9 +205,13 @@ def assign_ids(new: DataFrame, taken_ids: DataFrame, key: str = "submission_id",
     pending = new.select(key, content_hash(new, cols).alias("_h")).checkpoint()
     taken = taken_ids.select(F.upper(F.col(taken_ids.columns[0])).alias("_taken"))
     taken = taken.filter(F.length("_taken") == len(prefix) + width).distinct()
-    n_new, n_taken = pending.count(), taken.count()
-    if n_new > 16 ** width - n_taken:
-        raise ValueError(f"{n_new} rows need ids but only {16 ** width - n_taken} of "
+    n_new, space = pending.count(), 16 ** width
+    # Counting the taken ids scans the whole store, so it is done only when the
+    # rows are a sizeable share of the id space; otherwise free ids abound and
+    # the retries below find them.
+    n_taken = taken.count() if n_new * 4 > space else 0
+    if n_new > space - n_taken:
+        raise ValueError(f"{n_new} rows need ids but only {space - n_taken} of "
                          f"{prefix}{'X' * width} are free")
     done = None
     for attempt in range(max_rounds):
