@@ -28,6 +28,11 @@ ClientFactory = Callable[[], CompletionClient]
 
 VALUATION_PARAMS = {"max_tokens": 500, "temperature": 0.7}
 
+RECOMMENDATION_HEAD = "A customer searched for a property and these listings matched:\n\n"
+RECOMMENDATION_ASK = ("\n\nRecommend the best listing for the customer. Give the reasons for "
+                      "the pick, any concerns, advice for negotiating, and final checks before "
+                      "deciding.")
+
 
 def field_lines(cols: list[str]) -> Column:
     """'column: value' lines in the given order, NULL shown as 'None'."""
@@ -59,10 +64,7 @@ def recommendation_prompts(requests: DataFrame, shortlisted: DataFrame,
         F.array_sort(F.collect_list(F.struct("rank", text_col))).alias("_items"))
     body = F.array_join(F.transform("_items", lambda x: F.concat(
         F.lit("Listing "), x["rank"].cast("string"), F.lit(":\n"), x[text_col])), "\n\n")
-    prompt = F.concat(
-        F.lit("A customer searched for a property and these listings matched:\n\n"), body,
-        F.lit("\n\nRecommend the best listing for the customer. Give the reasons for the pick, "
-              "any concerns, advice for negotiating, and final checks before deciding."))
+    prompt = F.concat(F.lit(RECOMMENDATION_HEAD), body, F.lit(RECOMMENDATION_ASK))
     ids = requests.select(id_col).distinct()
     out = ids.join(per, id_col, "left")
     n = F.coalesce(F.size("_items"), F.lit(0))

@@ -6,7 +6,7 @@ pass a real client factory to ``complete`` to send the prompts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estately import functions as EF
@@ -21,6 +21,36 @@ from estately.plans.common import distinct_by, load
 NO_MATCH_MESSAGE = "No listings match this search yet; try widening the criteria."
 
 
+def _recommendation_sql() -> str:
+    from estately.plans.listings import CLEAN_EXPRS
+    from estately.plans.search import _ON, _REQ
+    cols = S.LISTING_COLUMNS
+    keys = """lower(trim(property_purpose, ' ')) AS p, lower(trim(locality, ' ')) AS l,
+    lower(trim(house_type, ' ')) AS h, bhk::BIGINT AS b, property_age::BIGINT AS a"""
+    order = ", ".join(f"x.{c} ASC NULLS FIRST" for c in cols)
+    lines = ", ".join(f"'{c}: ' || coalesce(({CLEAN_EXPRS[c].replace(c, 'm.' + c)})::VARCHAR, 'None')"
+                      for c in cols if c not in S.CONTACT_COLUMNS)
+    head = AD.RECOMMENDATION_HEAD.replace("'", "''").replace("\n", "' || chr(10) || '")
+    ask = AD.RECOMMENDATION_ASK.replace("'", "''").replace("\n", "' || chr(10) || '")
+    return f"""WITH r AS ({_REQ}),
+x AS (SELECT *, {keys} FROM listings),
+m AS (SELECT r.request_id, x.*,
+             row_number() OVER (PARTITION BY r.request_id ORDER BY {order}) AS rnk
+      FROM r JOIN x ON {_ON}),
+d AS (SELECT m.request_id, m.rnk, concat_ws(chr(10), {lines}) AS description
+      FROM m WHERE m.rnk <= 10),
+g AS (SELECT request_id, count(*) AS n,
+             string_agg('Listing ' || rnk::VARCHAR || ':' || chr(10) || description,
+                        chr(10) || chr(10) ORDER BY rnk) AS body
+      FROM d GROUP BY request_id)
+SELECT q.request_id, coalesce(g.n, 0)::INTEGER AS listings_in_prompt,
+       CASE WHEN g.n > 0 THEN '{head}' || g.body || '{ask}' END AS prompt
+FROM (SELECT DISTINCT request_id FROM search_requests) AS q LEFT JOIN g USING (request_id)"""
+
+
+RECOMMENDATION_PROMPTS_SQL = _recommendation_sql()
+
+
 def valued_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valued request, a prompt with its fields and predicted value asking about price."""
     cleaned = PM._cleaned(spark, data_dir)
@@ -46,7 +76,8 @@ def valuation_advice(spark: SparkSession, data_dir: str,
 
 def described_listings(listings: DataFrame) -> DataFrame:
     """Listings with a 'column: value' description of their cleaned, contact-free fields."""
-    cols = [c for c in listings.columns if c not in S.CONTACT_COLUMNS]
+    cols = [c for c in S.LISTING_COLUMNS
+            if c in listings.columns and c not in S.CONTACT_COLUMNS]
     lines = [F.concat(F.lit(f"{c}: "), EF.value_text(C.cleaned_column(listings, c)))
              for c in cols]
     return listings.withColumn("description", F.concat_ws("\n", *lines))
@@ -55,22 +86,28 @@ def described_listings(listings: DataFrame) -> DataFrame:
 def shortlist_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search request, a prompt presenting its shortlisted listings without contacts.
 
-    The shortlist runs on narrow rows (id, search keys and a 64-bit
-    fingerprint of the whole row); only the rows it keeps are then described,
-    found again by id and fingerprint with a semi-join, so the long text is
-    built for at most ten rows per criteria tuple instead of for every listing.
+    Matches rank by property id, ties between different rows of one id by
+    their other columns in table order, so equal inputs give equal prompts.
+    The shortlist first runs on narrow rows (id, search keys and a 64-bit
+    fingerprint of the row), keeping rows tied at the cut; only those few
+    candidates are fetched whole with a semi-join, ranked by the full order
+    and described, so the long text is built for about ten rows per request
+    instead of for every listing.
     """
     requests = distinct_by(load(spark, data_dir, "search_requests"), "request_id")
     listings = load(spark, data_dir, "listings")
-    listings = listings.withColumn("_row", F.xxhash64(*listings.columns))
-    top = SR.shortlist(listings, requests, n=10, listing_cols=("property_id", "_row"))
-    wanted = top.select("property_id", "_row").distinct()
-    described = (described_listings(listings.join(wanted, ["property_id", "_row"], "left_semi")
-                                    .drop("_row").withColumn("_row", F.xxhash64(
-                                        *[c for c in listings.columns if c != "_row"])))
-                 .select("property_id", "_row", "description")
-                 .dropDuplicates(["property_id", "_row"]))
-    shortlisted = top.join(described, ["property_id", "_row"], "inner")
+    order = list(listings.columns)
+    listings = listings.withColumn("_row", F.xxhash64(*order))
+    candidates = SR.shortlist(listings, requests, n=10, keep_ties=True,
+                              listing_cols=("property_id", "_row")).drop("rank")
+    wanted = candidates.select("property_id", "_row").distinct()
+    whole = (described_listings(listings.join(wanted, ["property_id", "_row"], "left_semi"))
+             .dropDuplicates(["property_id", "_row"]))
+    ranked = candidates.join(whole, ["property_id", "_row"], "inner")
+    w = Window.partitionBy("request_id").orderBy(*[F.col(c).asc() for c in order])
+    shortlisted = (ranked.withColumn("rank", F.row_number().over(w))
+                   .filter(F.col("rank") <= 10)
+                   .select("request_id", "rank", "description"))
     return AD.recommendation_prompts(requests, shortlisted)
 
 
