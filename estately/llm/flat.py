@@ -33,8 +33,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 _PLACE = mix(np.arange(1, 1 << 12, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
-def _places(n: int) -> np.ndarray:
-    """An odd 64-bit multiplier for each of the first ``n`` byte positions."""
+def odd_factors(n: int) -> np.ndarray:
+    """An odd 64-bit multiplier for each of the first ``n`` positions."""
     global _PLACE
     if n > len(_PLACE):
         steps = np.arange(1, 2 * n, dtype=np.uint64)
@@ -94,7 +94,7 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     np.cumsum(size[:-1], out=first[1:])
     place = np.arange(int(size.sum()), dtype=np.int64) - np.repeat(first, size)
     values = _BYTE_VALUE[data[place + np.repeat(starts, size)]]
-    values *= _places(int(size.max()))[place]
+    values *= odd_factors(int(size.max()))[place]
     return mix(np.add.reduceat(values, first) + size.astype(np.uint64))
 
 

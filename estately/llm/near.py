@@ -62,8 +62,9 @@ def word_runs(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray
     whole = np.zeros((2, len(size)), np.uint64)
     some = np.flatnonzero(size)
     if len(some):
+        factor = flat.odd_factors(int(size.max()) + 1)
         for k in (0, 1):
-            values = flat.mix(ids + np.uint64(k)) * flat.mix(place.astype(np.uint64) * 2 + k)
+            values = flat.mix(ids + np.uint64(k)) * factor[place + k]
             whole[k, some] = flat.mix(np.add.reduceat(values, bounds[some]) + np.uint64(1))
     runs, into = flat.ngrams(ids, bounds, n)
     short = np.flatnonzero((size > 0) & (size < n))
