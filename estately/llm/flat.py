@@ -12,10 +12,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
-SPACE = np.zeros(256, bool)
-SPACE[[9, 10, 11, 12, 13, 32]] = True
+def byte_table(values: bytes | list[int], flag: int = 1, base: bytes = bytes(256)) -> bytes:
+    """A table for ``marked`` that adds ``flag`` to the entries of some byte values."""
+    return bytes(old | flag * (value in values) for value, old in enumerate(base))
+
+
+SPACE = byte_table([9, 10, 11, 12, 13, 32])
 
 _BYTE_VALUE = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -42,6 +46,11 @@ def odd_factors(n: int) -> np.ndarray:
     return _PLACE
 
 
+def marked(data: np.ndarray, table: bytes) -> np.ndarray:
+    """The entry of ``table`` for each byte."""
+    return np.frombuffer(data.tobytes().translate(table), np.uint8)
+
+
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The bytes of consecutive texts and the offsets of the texts in them, null as empty.
 
@@ -89,13 +98,15 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """A 64-bit hash of the bytes of each slice; slices are in order and don't overlap."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    size = ends - starts
-    first = np.zeros(len(size), np.int64)
-    np.cumsum(size[:-1], out=first[1:])
-    place = np.arange(int(size.sum()), dtype=np.int64) - np.repeat(first, size)
-    values = _BYTE_VALUE[data[place + np.repeat(starts, size)]]
-    values *= odd_factors(int(size.max()))[place]
-    return mix(np.add.reduceat(values, first) + size.astype(np.uint64))
+    low, high = int(starts[0]), int(ends[-1])
+    until_next = np.diff(starts, append=high)
+    place = np.arange(high - low)
+    place -= np.repeat(starts - low, until_next)
+    values = _BYTE_VALUE[data[low:high]]
+    values *= odd_factors(int(until_next.max()))[place]
+    total = np.zeros(high - low + 1, np.uint64)
+    np.cumsum(values, out=total[1:])
+    return mix(total[ends - low] - total[starts - low] + (ends - starts).astype(np.uint64))
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,7 +115,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     A word is a run of characters other than space, tab, newline, vertical tab, form feed
     and carriage return.
     """
-    starts, ends = pieces(~SPACE[data], offsets)
+    starts, ends = pieces(marked(data, SPACE) == 0, offsets)
     return starts, ends, np.searchsorted(starts, offsets)
 
 

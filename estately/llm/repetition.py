@@ -28,8 +28,7 @@ MAX_LONGEST_REPEAT = 1000
 #: Fewest words of a repeated passage.
 WINDOW = 8
 
-_SYMBOL = np.zeros(256, bool)
-_SYMBOL[list(b"#*$%&|<>")] = True
+_SYMBOL = flat.byte_table(b"#*$%&|<>")
 
 FIELDS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat"]
 
@@ -103,7 +102,7 @@ def measure(data: np.ndarray, offsets: np.ndarray, window: int = WINDOW) -> list
     """The values of ``FIELDS`` for a chunk of texts."""
     starts, ends, bounds = flat.words(data, offsets)
     ids = flat.hash_slices(data, starts, ends)
-    chars = ~flat.SPACE[data] & ((data & 0xC0) != 0x80)
+    chars = (flat.marked(data, flat.SPACE) == 0) & ((data & 0xC0) != 0x80)
     lines, line_ends = flat.pieces(data != 10, offsets)
     worded = np.searchsorted(starts, line_ends) > np.searchsorted(starts, lines)
     lines, line_ends = lines[worded], line_ends[worded]
@@ -112,7 +111,7 @@ def measure(data: np.ndarray, offsets: np.ndarray, window: int = WINDOW) -> list
     distinct = np.unique(seen, axis=0)[:, 0].astype(np.int64) if len(seen) else text
     count = len(offsets) - 1
     repeated, longest = repeats(ids, bounds, window)
-    return [np.diff(bounds), flat.sums(chars, offsets), flat.sums(_SYMBOL[data], offsets),
+    return [np.diff(bounds), flat.sums(chars, offsets), flat.sums(flat.marked(data, _SYMBOL), offsets),
             np.bincount(text, minlength=count) - np.bincount(distinct, minlength=count),
             repeated, longest]
 
