@@ -23,6 +23,7 @@ from estately.plans.common import load
 from estately.session import ship_package
 
 TERM_BITS = 20
+STEM = 5
 #: Most labelled documents that a model is fitted on.
 MAX_SAMPLE = 20_000
 FACTORS = 4
@@ -33,12 +34,20 @@ _LETTER = flat.byte_table([b for b in range(256) if chr(b).isalnum() and b < 128
 
 
 def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashed words of each text, in lower case and without punctuation, and
-    where those of each text begin."""
+    """The distinct hashed terms of each text, and where those of each text begin.
+
+    Terms are the words, in lower case and without punctuation, and the first ``STEM``
+    characters of longer words, which inflected forms of a word have in common.
+    """
     data = flat.marked(data, _LOWER)
     starts, ends = flat.pieces(flat.marked(data, _LETTER) > 0, offsets)
-    term = flat.hash_slices(data, starts, ends) >> np.uint64(64 - TERM_BITS)
-    text = np.searchsorted(offsets, starts, "right") - 1
+    letters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    stem = letters[np.minimum(np.searchsorted(letters, starts) + STEM, len(letters) - 1)]
+    longer = stem < ends
+    term = np.concatenate([flat.hash_slices(data, starts, ends),
+                           flat.mix(flat.hash_slices(data, starts[longer], stem[longer]))])
+    term >>= np.uint64(64 - TERM_BITS)
+    text = np.searchsorted(offsets, np.concatenate([starts, starts[longer]]), "right") - 1
     distinct = np.unique(text.astype(np.uint64) << np.uint64(TERM_BITS) | term)
     text = (distinct >> np.uint64(TERM_BITS)).astype(np.int64)
     term = (distinct & np.uint64((1 << TERM_BITS) - 1)).astype(np.int64)
@@ -76,19 +85,23 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit(term: np.ndarray, bounds: np.ndarray, label: np.ndarray, least_texts: int = 5,
-        epochs: int = 12, batch: int = 256, rate: float = 0.1, sparsity: float = 2e-4,
+        least_apart: float = 4.0, epochs: int = 20, batch: int = 256, rate: float = 0.1, sparsity: float = 2e-4,
         seed: int = 3) -> Machine:
     """Fit a machine by AdaGrad on the log loss.
 
-    Terms in fewer than ``least_texts`` texts are left out. ``sparsity`` pulls weights and
-    vectors to zero, so the many neutral terms of a long text don't add up.
+    Terms in fewer than ``least_texts`` texts are left out, and so are those whose texts have
+    the label about as often as all texts, within ``least_apart`` standard deviations; the many
+    neutral terms of a long text would otherwise add up. ``sparsity`` pulls weights and vectors
+    to zero.
     """
+    share = np.clip(label.mean(), 0.001, 0.999) if len(label) else 0.5
     often = np.bincount(term, minlength=1 << TERM_BITS)
-    used = np.flatnonzero(often >= least_texts)
+    marked = np.bincount(term, np.repeat(label, np.diff(bounds)), 1 << TERM_BITS)
+    apart = np.abs(marked - often * share) / np.sqrt(np.maximum(often, 1) * share * (1 - share))
+    used = np.flatnonzero((often >= least_texts) & (apart >= least_apart))
     place = np.full(1 << TERM_BITS, -1, np.int32)
     place[used] = np.arange(len(used))
     rng = np.random.default_rng(seed)
-    share = np.clip(label.mean(), 0.001, 0.999) if len(label) else 0.5
     model = Machine(place, float(np.log(share / (1 - share))), np.zeros(len(used)),
                     rng.normal(0, 0.01, (FACTORS, len(used))))
     if not len(label):
