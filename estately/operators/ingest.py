@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -183,6 +185,19 @@ def _candidate(h, attempt: int, prefix: str, width: int):
     return F.concat(F.lit(prefix), F.upper(F.substring(digest, 1, width)))
 
 
+def _least_free(pending: DataFrame, taken: DataFrame, key: str, n: int, prefix: str,
+                width: int) -> DataFrame:
+    """The ``n`` pending rows, by hash, with the ``n`` least ids that nobody holds."""
+    ids = pending.sparkSession.range(16 ** width).select(
+        F.concat(F.lit(prefix), F.lpad(F.hex("id"), width, "0")).alias("_id"))
+    held = taken.select(F.col("_taken").alias("_upper"))
+    free = (ids.join(held, F.upper("_id") == F.col("_upper"), "left_anti")
+            .orderBy("_id").limit(n)
+            .withColumn("_n", F.row_number().over(Window.orderBy("_id"))))
+    rows = pending.withColumn("_n", F.row_number().over(Window.orderBy("_h", key)))
+    return rows.join(free, "_n").select(key, "_h", "_id").checkpoint()
+
+
 def assign_ids(new: DataFrame, taken_ids: DataFrame, key: str = "submission_id",
                content_cols: list[str] | None = None, prefix: str = S.PROPERTY_ID_PREFIX,
                width: int = 6, max_rounds: int = 64) -> DataFrame:
@@ -194,8 +209,10 @@ def assign_ids(new: DataFrame, taken_ids: DataFrame, key: str = "submission_id",
     hash; among rows wanting the same free id the smallest content hash (then
     key) wins.
     Each round is one anti-join and one aggregation, and its result is
-    checkpointed so lineage stays short. Fails when the id space cannot hold
-    the rows, or after ``max_rounds``.
+    checkpointed so lineage stays short. Rows still without an id after
+    ``max_rounds``, which happens only when the id space is nearly full, take
+    the least free ids in the order of their hashes. Fails when fewer ids are
+    free than there are rows.
     """
     from estately.session import storage_root
     storage_root(new.sparkSession)  # checkpoints go to the session's shared folder
@@ -204,12 +221,10 @@ def assign_ids(new: DataFrame, taken_ids: DataFrame, key: str = "submission_id",
     # caller's whole input per round would be slow.
     pending = new.select(key, content_hash(new, cols).alias("_h")).checkpoint()
     taken = taken_ids.select(F.upper(F.col(taken_ids.columns[0])).alias("_taken"))
-    taken = taken.filter(F.length("_taken") == len(prefix) + width).distinct()
+    taken = taken.filter(F.length("_taken") == len(prefix) + width).distinct().checkpoint()
     n_new, space = pending.count(), 16 ** width
-    # Counting the taken ids scans the whole store, so it is done only when the
-    # rows are a sizeable share of the id space; otherwise free ids abound and
-    # the retries below find them.
-    n_taken = taken.count() if n_new * 4 > space else 0
+    pattern = f"^{re.escape(prefix.upper())}[0-9A-F]{{{width}}}$"
+    n_taken = taken.filter(F.col("_taken").rlike(pattern)).count()
     if n_new > space - n_taken:
         raise ValueError(f"{n_new} rows need ids but only {space - n_taken} of "
                          f"{prefix}{'X' * width} are free")
@@ -229,7 +244,8 @@ def assign_ids(new: DataFrame, taken_ids: DataFrame, key: str = "submission_id",
         pending = pending.join(won.select(key), key, "left_anti").checkpoint()
         n_new = pending.count()
     if n_new:
-        raise RuntimeError(f"{n_new} rows still have no free id after {max_rounds} rounds")
+        rest = _least_free(pending, taken, key, n_new, prefix, width)
+        done = rest if done is None else done.unionByName(rest)
     if done is None:
         return new.select(key, F.lit(None).cast("string").alias("property_id")).limit(0)
     return done.select(key, F.col("_id").alias("property_id"))

@@ -7,7 +7,9 @@ written) or copied in as batch -1. Rows appended from submissions
 keep their ``submission_id`` and ``submitted_at``. Batch ``n`` is decided
 against batches below ``n`` only and overwrites its own partitions (rows,
 statuses, rejects), so a batch run twice, after a failure or a stream
-restart, appends once. The store assumes one writer at a time.
+restart, appends once. ``<root>/_last`` names the last finished batch, and
+``next_batch`` the number for new submissions: an unfinished batch is repeated
+under its own number. The store assumes one writer at a time.
 """
 
 from __future__ import annotations
@@ -49,6 +51,11 @@ def store_exists(spark: SparkSession, root: str) -> bool:
             or read_store(spark, root).limit(1).count() > 0)
 
 
+def next_batch(spark: SparkSession, root: str) -> int:
+    """The number for the next batch of submissions, above those of all finished ones."""
+    return int(VT.read_text(spark, _dir(root, "_last")) or INITIAL_BATCH) + 1
+
+
 def read_store(spark: SparkSession, root: str, before_batch: int | None = None,
                with_batch: bool = False) -> DataFrame:
     """Rows of the store, optionally only those of batches before ``before_batch``."""
@@ -114,4 +121,5 @@ def ingest_batch(spark: SparkSession, subs: DataFrame, root: str, batch: int,
     out.write.mode("overwrite").parquet(_dir(root, f"status/batch={batch}"))
     (subs.join(statuses.filter(F.col("status") != "accepted"), "submission_id", "inner")
      .write.mode("overwrite").parquet(_dir(root, f"rejects/batch={batch}")))
+    VT.write_text(spark, _dir(root, "_last"), str(max(batch, next_batch(spark, root) - 1)))
     return spark.read.parquet(_dir(root, f"status/batch={batch}"))

@@ -97,7 +97,8 @@ def shortlist_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = distinct_by(load(spark, data_dir, "search_requests"), "request_id")
     listings = load(spark, data_dir, "listings")
     order = list(listings.columns)
-    listings = listings.withColumn("_row", F.xxhash64(*order))
+    # the hash passes over NULLs, so which columns are NULL is part of it
+    listings = listings.withColumn("_row", F.xxhash64(*order, *(F.col(c).isNull() for c in order)))
     candidates = SR.shortlist(listings, requests, n=10, keep_ties=True,
                               listing_cols=("property_id", "_row")).drop("rank")
     wanted = candidates.select("property_id", "_row").distinct()

@@ -231,7 +231,7 @@ def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_violations(spark: SparkSession, data_dir: str, quarantine: str | None = None
                        ) -> DataFrame:
     """Failed form rules of every cleaned listing; violating rows go to a quarantine table."""
-    listings = load(spark, data_dir, "listings", spread=True)
+    listings = load(spark, data_dir, "listings")
     checked = V.add_violations(C.clean_listings(listings), V.listing_rules())
     quarantine = quarantine or new_run_dir(spark, "listing-quarantine")
     VT.replace_table(checked.filter(F.size("violations") > 0), quarantine)
@@ -306,14 +306,20 @@ def seeded_listing_store(spark: SparkSession, data_dir: str, store: str | None =
 
 def ingested_submissions(spark: SparkSession, data_dir: str, store: str | None = None
                          ) -> DataFrame:
-    """Ingest the submissions into a listing store; status, reasons and id per submission."""
-    store = seeded_listing_store(spark, data_dir, store)
-    return LS.ingest_batch(spark, _submissions(spark, data_dir), store, batch=0)
+    """Ingest the submissions into a listing store; status, reasons and id per submission.
+
+    A store that exists keeps what it holds, and the submissions become its next batch;
+    those it has accepted before are reported as duplicates.
+    """
+    if store is None or not LS.store_exists(spark, store):
+        store = seeded_listing_store(spark, data_dir, store)
+    return LS.ingest_batch(spark, _submissions(spark, data_dir), store,
+                           LS.next_batch(spark, store))
 
 
 def listing_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Cleaned, conformed listings as a Parquet table partitioned by purpose, read back."""
-    listings = load(spark, data_dir, "listings", spread=True)
+    listings = load(spark, data_dir, "listings")
     df = C.conform_legacy_listings(C.clean_listings(listings))
     root = root or new_run_dir(spark, "listing-table")
     VT.replace_table(df, root, partition_by=["property_purpose"])
@@ -323,7 +329,7 @@ def listing_store(spark: SparkSession, data_dir: str, root: str | None = None) -
 def exported_csv(spark: SparkSession, data_dir: str, uri: str | None = None) -> DataFrame:
     """Write the listings as headered CSV and return the export read back."""
     uri = uri or new_run_dir(spark, "listings-csv")
-    CSV.write_csv(load(spark, data_dir, "listings", spread=True), uri)
+    CSV.write_csv(load(spark, data_dir, "listings"), uri)
     return CSV.read_csv(spark, uri, S.LISTING_SCHEMA)
 
 

@@ -35,6 +35,27 @@ WHERE property_purpose = 'buy' AND owner_price_per_sqft > 0 AND gov_price_per_sq
        OR owner_price_per_sqft > gov_price_per_sqft::BIGINT * {OUTLIER_FACTOR})"""
 
 
+STALE_AS_OF = "2025-04-01"
+STALE_MONTHS = 6
+
+STALE_AVAILABILITY_SQL = f"""SELECT DISTINCT property_id, property_purpose, availability_date,
+       owner_name, owner_email, owner_phone
+FROM listings
+WHERE availability_date < (DATE '{STALE_AS_OF}' - INTERVAL {STALE_MONTHS} MONTH)::DATE"""
+
+
+def stale_availability(spark: SparkSession, data_dir: str, as_of: str = STALE_AS_OF,
+                       months: int = STALE_MONTHS) -> DataFrame:
+    """Listings available since more than ``months`` months before ``as_of``, for follow-up.
+
+    Rows equal in all returned columns appear once; a NULL date is never stale.
+    """
+    limit = F.add_months(F.lit(as_of).cast("date"), -months)
+    return (load(spark, data_dir, "listings").filter(F.col("availability_date") < limit)
+            .select("property_id", "property_purpose", "availability_date", "owner_name",
+                    "owner_email", "owner_phone").distinct())
+
+
 def locality_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per purpose and cleaned locality: listings with a price, and min, max and mean price.
 
@@ -43,7 +64,7 @@ def locality_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     combined per partition before the shuffle, so a dominant locality costs no
     more than the others.
     """
-    c = C.clean_listings(load(spark, data_dir, "listings", spread=True))
+    c = C.clean_listings(load(spark, data_dir, "listings"))
     buy = c.filter((F.col("property_purpose") == "buy") & (F.col("owner_price_per_sqft") > 0)) \
         .select(F.lit("buy").alias("purpose"), "locality",
                 F.col("owner_price_per_sqft").cast("long").alias("price"))
@@ -62,7 +83,7 @@ def price_outliers(spark: SparkSession, data_dir: str, factor: int = OUTLIER_FAC
     These are the likely typos (a rate typed tiny, or a hundred times too
     large) that would distort the sale model; a filter, no shuffle.
     """
-    c = C.clean_listings(load(spark, data_dir, "listings", spread=True))
+    c = C.clean_listings(load(spark, data_dir, "listings"))
     own, gov = F.col("owner_price_per_sqft"), F.col("gov_price_per_sqft")
     low = own.cast("long") * factor < gov
     high = own > gov.cast("long") * factor
@@ -102,7 +123,7 @@ def owner_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregation combined per partition; the distinct count first reduces to
     (owner, locality) pairs, so a desk with very many listings is cheap.
     """
-    c = C.clean_listings(load(spark, data_dir, "listings", spread=True)).filter(
+    c = C.clean_listings(load(spark, data_dir, "listings")).filter(
         F.col("owner_email") != "unknown")
     purpose = F.col("property_purpose")
     return c.groupBy("owner_email").agg(
@@ -118,7 +139,7 @@ def rent_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     Only pairs with both priced sales and priced rentals appear. Two
     aggregations over the cleaned table and one join of their small results.
     """
-    c = C.clean_listings(load(spark, data_dir, "listings", spread=True))
+    c = C.clean_listings(load(spark, data_dir, "listings"))
     keys = ["locality", "house_type"]
     s = c.filter((F.col("property_purpose") == "buy") & (F.col("owner_price_per_sqft") > 0)) \
         .groupBy(*keys).agg(F.avg("owner_price_per_sqft").alias("sale_rate"),

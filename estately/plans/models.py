@@ -24,6 +24,7 @@ from estately.plans import forms
 from estately.plans.common import distinct_by, load
 from estately.plans.listings import CLEANED_LISTINGS_SQL
 from estately.session import new_run_dir
+from estately.sources import versioned as VT
 from estately.sources.tables import from_records
 
 _SPLIT_SQL = "((('0x' || substr(md5(property_id || ':split'), 1, 8))::BIGINT % 100) < 80)"
@@ -62,7 +63,7 @@ WHERE NOT s.tr"""
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.clean_listings(load(spark, data_dir, "listings", spread=True))
+    return C.clean_listings(load(spark, data_dir, "listings"))
 
 
 def split_rows(cleaned: DataFrame, spec: M.ModelSpec, as_of: _dt.date = S.DEFAULT_AS_OF
@@ -231,7 +232,7 @@ def prepared_requests(requests: DataFrame, spec: M.ModelSpec,
     req = V.add_violations(req, V.valuation_rules(forms.VALUATION_COLUMNS))
     req = req.withColumn("fields", field_lines(
         [c for c in forms.VALUATION_COLUMNS if c in req.columns]))
-    text = [c for c in S.string_columns(req.schema) if c != "availability_date"]
+    text = [c for c in S.string_columns(req.schema) if c not in ("availability_date", "fields")]
     nums = [c for c in S.numeric_columns(req.schema) if c != "request_id"]
     cleaned = C.clean_listings(req, cols=text + nums).withColumn(
         "availability_date", V.iso_date(F.col("availability_date")))
@@ -251,26 +252,54 @@ def value_requests(model: PipelineModel, requests: DataFrame, spec: M.ModelSpec,
     return scored.withColumns({"predicted": F.col("prediction"), "rounded": rounded})
 
 
-def sale_request_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate, total price and display text for every 'buy' valuation request."""
-    model, _ = train(_cleaned(spark, data_dir), M.SALE)
+def stored_model(spark: SparkSession, data_dir: str, spec: M.ModelSpec,
+                 models: str | None = None) -> PipelineModel:
+    """The purpose's model from the folder ``models``, fitted and saved there if it is missing.
+
+    Without a folder the model is fitted and not kept. A marker written last tells a complete
+    model from one whose saving broke off.
+    """
+    if models is None:
+        return train(_cleaned(spark, data_dir), spec)[0]
+    uri, marker = f"{models}/{spec.purpose}", f"{models}/_{spec.purpose}_saved"
+    if VT.read_text(spark, marker) is None:
+        M.save_model(train(_cleaned(spark, data_dir), spec)[0], uri)
+        VT.write_text(spark, marker, uri)
+    return M.load_model(uri)
+
+
+def sale_request_values(spark: SparkSession, data_dir: str, models: str | None = None
+                        ) -> DataFrame:
+    """Rate, total price and display text for every 'buy' valuation request.
+
+    ``models`` names a folder of stored models, see ``stored_model``.
+    """
+    model = stored_model(spark, data_dir, M.SALE, models)
     v = value_requests(model, _requests(spark, data_dir), M.SALE)
     return v.select("request_id", "violations", F.col("predicted").alias("price_per_sqft"),
                     F.col("rounded").alias("total_price"),
                     EF.format_money("rounded").alias("display"))
 
 
-def rent_request_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted monthly rent and display text for every 'rent' valuation request."""
-    model, _ = train(_cleaned(spark, data_dir), M.RENT)
+def rent_request_values(spark: SparkSession, data_dir: str, models: str | None = None
+                        ) -> DataFrame:
+    """Predicted monthly rent and display text for every 'rent' valuation request.
+
+    ``models`` names a folder of stored models, see ``stored_model``.
+    """
+    model = stored_model(spark, data_dir, M.RENT, models)
     v = value_requests(model, _requests(spark, data_dir), M.RENT)
     return v.select("request_id", "violations", F.col("predicted").alias("predicted_rent"),
                     F.col("rounded").alias("rent_rounded"),
                     EF.format_money("rounded").alias("display"))
 
 
-def one_property_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value one submitted record, the first valuation request, with its purpose's model."""
+def one_property_value(spark: SparkSession, data_dir: str, models: str | None = None
+                       ) -> DataFrame:
+    """Value one submitted record, the first valuation request, with its purpose's model.
+
+    ``models`` names a folder of stored models, see ``stored_model``.
+    """
     req = load(spark, data_dir, "valuation_requests")
     first = req.orderBy("request_id").limit(1).collect()
     if not first:
@@ -278,7 +307,7 @@ def one_property_value(spark: SparkSession, data_dir: str) -> DataFrame:
                                          "rounded long")
     record = first[0].asDict()
     spec = M.SPECS.get(record["property_purpose"], M.SALE)
-    model, _ = train(_cleaned(spark, data_dir), spec)
+    model = stored_model(spark, data_dir, spec, models)
     one = from_records(spark, [record], req.schema)
     v = value_requests(model, one, spec)
     return v.select("request_id", F.col("property_purpose").alias("purpose"), "predicted",

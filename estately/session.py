@@ -25,7 +25,7 @@ def storage_root(spark: SparkSession) -> str:
     root = (spark.conf.get(_CONF_KEY, None) or sc.getCheckpointDir()
             or _LOCAL_ROOTS.get(sc.applicationId))
     if not root:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError(
                 f"{_CONF_KEY} is not set; a cluster session needs shared storage for "
                 "checkpoints and written tables")
