@@ -137,24 +137,19 @@ def independent_columns(train_features: DataFrame, col: str = "features",
     are taken in order and kept when the share of their variance left after
     projecting on the kept columns exceeds ``tol``; constant columns go.
     This drops each categorical's last (least frequent) level, and any
-    further level or numeric that other columns already determine.
+    further level or numeric that other columns already determine. Each kept
+    column is projected out of all others once, so the time is cubic in p.
     """
     import numpy as np
-    from pyspark.ml.stat import Correlation
+    from pyspark.ml.stat import Correlation, Summarizer
 
-    r = Correlation.corr(train_features, col).head()[0].toArray()
+    left = np.nan_to_num(Correlation.corr(train_features, col).head()[0].toArray())
+    variance = train_features.select(Summarizer.variance(F.col(col))).head()[0].toArray()
     keep: list[int] = []
-    for j in range(r.shape[0]):
-        if not np.isfinite(r[j, j]) or not np.all(np.isfinite(r[j, keep])):
-            continue
-        if keep:
-            sub = r[np.ix_(keep, keep)]
-            v = r[keep, j]
-            left = r[j, j] - v @ np.linalg.solve(sub, v)
-        else:
-            left = r[j, j]
-        if left > tol:
+    for j in np.flatnonzero(variance > 0).tolist():
+        if left[j, j] > tol:
             keep.append(j)
+            left -= np.outer(left[:, j], left[j]) / left[j, j]
     return keep
 
 

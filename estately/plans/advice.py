@@ -6,7 +6,7 @@ pass a real client factory to ``complete`` to send the prompts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estately import functions as EF
@@ -86,30 +86,26 @@ def described_listings(listings: DataFrame) -> DataFrame:
 def shortlist_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search request, a prompt presenting its shortlisted listings without contacts.
 
-    Matches rank by property id, ties between different rows of one id by
-    their other columns in table order, so equal inputs give equal prompts.
-    The shortlist first runs on narrow rows (id, search keys and a 64-bit
-    fingerprint of the row), keeping rows tied at the cut; only those few
-    candidates are fetched whole with a semi-join, ranked by the full order
-    and described, so the long text is built for about ten rows per request
-    instead of for every listing.
+    Matches rank by property id, ties between rows of one id by their other
+    columns in table order, so equal inputs give equal prompts. Requests that
+    ask the same share one prompt. The ids on a shortlist are found on narrow
+    rows (id and search keys); only the rows of these ids are then read whole,
+    ranked by all columns and described.
     """
-    requests = distinct_by(load(spark, data_dir, "search_requests"), "request_id")
+    requests = SR.with_first_request(
+        distinct_by(load(spark, data_dir, "search_requests"), "request_id"))
+    asked = requests.filter(F.col("request_id") == F.col("first_id")).drop("first_id")
     listings = load(spark, data_dir, "listings")
-    order = list(listings.columns)
-    # the hash passes over NULLs, so which columns are NULL is part of it
-    listings = listings.withColumn("_row", F.xxhash64(*order, *(F.col(c).isNull() for c in order)))
-    candidates = SR.shortlist(listings, requests, n=10, keep_ties=True,
-                              listing_cols=("property_id", "_row")).drop("rank")
-    wanted = candidates.select("property_id", "_row").distinct()
-    whole = (described_listings(listings.join(wanted, ["property_id", "_row"], "left_semi"))
-             .dropDuplicates(["property_id", "_row"]))
-    ranked = candidates.join(whole, ["property_id", "_row"], "inner")
-    w = Window.partitionBy("request_id").orderBy(*[F.col(c).asc() for c in order])
-    shortlisted = (ranked.withColumn("rank", F.row_number().over(w))
-                   .filter(F.col("rank") <= 10)
-                   .select("request_id", "rank", "description"))
-    return AD.recommendation_prompts(requests, shortlisted)
+    order = listings.columns
+    ids = (SR.shortlist(listings, asked, n=10)
+           .select(F.col("property_id").alias("_id")).distinct())
+    whole = listings.join(ids, F.col("property_id").eqNullSafe(F.col("_id")), "left_semi")
+    shortlisted = SR.shortlist(described_listings(whole), asked, n=10, order_by=order,
+                               listing_cols=("description",))
+    prompts = AD.recommendation_prompts(asked, shortlisted)
+    return (requests.select("request_id", "first_id")
+            .join(prompts.withColumnRenamed("request_id", "first_id"), "first_id")
+            .drop("first_id"))
 
 
 def completed_prompts(spark: SparkSession, data_dir: str,
