@@ -113,7 +113,8 @@ def ingest_batch(spark: SparkSession, subs: DataFrame, root: str, batch: int,
     accepted = subs.join(statuses.filter(F.col("status") == "accepted")
                          .select("submission_id"), "submission_id", "left_semi")
     conformed = I.conform_submissions(accepted).drop("property_id")
-    ids = I.assign_ids(conformed, store.select("property_id"), width=id_width)
+    content = [c for c in S.LISTING_COLUMNS if c != "property_id"]
+    ids = I.assign_ids(conformed, store.select("property_id"), content_cols=content, width=id_width)
     rows = conformed.join(ids, "submission_id", "inner")
     rows.select(*STORE_COLUMNS).write.mode("overwrite").parquet(_dir(root, f"rows/batch={batch}"))
     out = statuses.join(ids, "submission_id", "left").select(

@@ -80,3 +80,12 @@ def test_second_valuation_uses_the_stored_model(spark, small_dir, work_dir, monk
 def test_stale_date_itself_is_not_stale(spark, small_dir):
     dates = [r.availability_date for r in market.stale_availability(spark, small_dir).collect()]
     assert dates and max(dates).isoformat() < "2024-10-01"
+
+
+def test_ingested_submissions_get_the_ids_assigned_to_new_ones(spark, small_dir):
+    assigned = {r.submission_id: r.property_id
+                for r in forms.new_property_ids(spark, small_dir).collect()}
+    ingested = {r.submission_id: r.property_id
+                for r in forms.ingested_submissions(spark, small_dir).collect() if r.property_id}
+    shared = assigned.keys() & ingested.keys()
+    assert shared and all(assigned[k] == ingested[k] for k in shared)
