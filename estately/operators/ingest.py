@@ -13,19 +13,31 @@ from estately import schema as S
 from estately.operators.joins import keys_not_in
 
 
-def dedupe_listings(df: DataFrame, key: str = "property_id") -> DataFrame:
-    """Collapse rows equal in every column but ``key`` (NULL equal to NULL).
+def grouped_by_content(df: DataFrame, key: str = "property_id", keep: tuple[str, ...] = ()
+                       ) -> DataFrame:
+    """One row per group of rows equal in every column but ``key`` (NULL equal to NULL).
 
-    One shuffle on the content columns; copies are combined per partition
-    before it, so a group repeated many times moves once per partition.
+    Columns: ``content``, a digest of what the rows share, their least ``key``, the
+    ``other_ids``, the number of ``copies`` and the shared columns named in ``keep``. Only the
+    digest is shuffled, and copies are combined per partition before it.
     """
-    content = [c for c in df.columns if c != key]
-    g = df.groupBy(*content).agg(
+    # adding 0 turns -0.0 into 0.0, which are equal but have different texts
+    values = [F.col(c) + F.lit(0.0) if isinstance(df.schema[c].dataType, T.DoubleType) else F.col(c)
+              for c in df.columns if c != key]
+    content = F.sha2(F.to_json(F.struct(*[v.alias(f"c{i}") for i, v in enumerate(values)])), 256)
+    g = df.groupBy(content.alias("content")).agg(
         F.min(key).alias(key),
         F.array_sort(F.collect_set(key)).alias("_ids"),
         F.count(F.lit(1)).alias("copies"),
+        *[F.first(c).alias(c) for c in keep],
     )
-    return g.select(key, F.array_remove("_ids", F.col(key)).alias("other_ids"), "copies")
+    return g.select("content", key, F.array_remove("_ids", F.col(key)).alias("other_ids"),
+                    "copies", *keep)
+
+
+def dedupe_listings(df: DataFrame, key: str = "property_id") -> DataFrame:
+    """Collapse rows equal in every column but ``key``: ``key``, ``other_ids``, ``copies``."""
+    return grouped_by_content(df, key).drop("content")
 
 
 def conform_submissions(subs: DataFrame) -> DataFrame:
