@@ -3,13 +3,16 @@
 Prompts are built with Spark's string functions. Completion is the one place
 Python runs on the workers: ``mapInPandas`` builds one client per partition
 from the caller's factory and sends each distinct prompt once; identical
-prompts share the reply. Replies are stripped; a failed call leaves the
-error text in ``error`` and affects only its own rows.
+prompts share the reply. Replies are stripped and written to a reply store, so
+an answered prompt is not sent again, neither by later runs over the store nor
+by reading a result twice. A failed call leaves the error text in ``error``,
+affects only its own rows, and is tried again by the next run.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Callable
 from typing import Protocol
 
@@ -18,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estately import functions as EF
+from estately.session import new_run_dir, ship_package
+from estately.sources.tables import read_or_empty, write_table
 
 
 class CompletionClient(Protocol):
@@ -73,9 +78,13 @@ def recommendation_prompts(requests: DataFrame, shortlisted: DataFrame,
                       F.when(n > 0, prompt).alias("prompt"))
 
 
-_RESULT = T.StructType([T.StructField("_key", T.StringType()),
-                        T.StructField("response", T.StringType()),
-                        T.StructField("error", T.StringType())])
+#: Most calls that run at the same time unless the caller says otherwise.
+CONCURRENT_CALLS = 16
+
+_CALLS = T.StructType([T.StructField("key", T.StringType()),
+                       T.StructField("response", T.StringType()),
+                       T.StructField("error", T.StringType()),
+                       T.StructField("called_at", T.TimestampType())])
 
 
 def _call_partition(factory: ClientFactory, params: dict):
@@ -83,38 +92,49 @@ def _call_partition(factory: ClientFactory, params: dict):
         import pandas as pd
         client = None
         for pdf in batches:
-            responses, errors = [], []
-            for prompt in pdf["_prompt"]:
+            calls = []
+            for key, prompt in zip(pdf["key"], pdf["prompt"]):
+                reply = error = None
                 try:
                     if client is None:
                         client = factory()
                     reply = client.complete(prompt, **params)
-                    responses.append(None if reply is None else str(reply).strip())
-                    errors.append(None)
+                    reply = None if reply is None else str(reply).strip()
                 except Exception as e:
-                    responses.append(None)
-                    errors.append(f"{type(e).__name__}: {e}")
-            yield pd.DataFrame({"_key": pdf["_key"], "response": responses, "error": errors})
+                    error = f"{type(e).__name__}: {e}"
+                calls.append((key, reply, error, pd.Timestamp.now("UTC")))
+            yield pd.DataFrame(calls, columns=_CALLS.names)
     return run
 
 
 def complete(df: DataFrame, prompt_col: str, client_factory: ClientFactory,
-             partitions: int | None = None, **params) -> DataFrame:
-    """Add ``response`` and ``error`` for the prompt in ``prompt_col`` of every row.
-
-    Distinct prompts are sent once, spread over ``partitions`` tasks (the
-    bound on concurrent calls). Rows without a prompt get neither.
+             partitions: int = CONCURRENT_CALLS, store: str | None = None, **params) -> DataFrame:
+    """Add ``response``, ``error`` and ``calls`` for the prompt in ``prompt_col`` of every row.
+
+    The table at path ``store`` keeps one row per call, under a digest of prompt and
+    ``params``. Distinct prompts without a reply there are sent once, now, in ``partitions``
+    tasks (the bound on concurrent calls); the result only reads the table. Without a path the
+    replies go to a new folder. ``calls`` counts how often the prompt was sent so far; rows
+    without a prompt have 0 and neither reply nor error. If an executor is lost, the prompts
+    of its unfinished tasks are sent again.
     """
-    from estately.session import ship_package
-    ship_package(df.sparkSession)
-    keyed = df.withColumn("_key", F.sha2(F.col(prompt_col), 256))
-    prompts = (keyed.filter(F.col(prompt_col).isNotNull())
-               .select("_key", F.col(prompt_col).alias("_prompt"))
-               .dropDuplicates(["_key"]))
-    if partitions:
-        prompts = prompts.repartition(partitions, "_key")
-    answers = prompts.mapInPandas(_call_partition(client_factory, dict(params)), _RESULT)
-    return keyed.join(answers, "_key", "left").drop("_key")
+    spark = df.sparkSession
+    ship_package(spark)
+    store = store or new_run_dir(spark, "replies")
+    settings = json.dumps(params, sort_keys=True, default=str)
+    keyed = df.withColumn("_key", F.sha2(F.concat(F.lit(settings + "\n"), F.col(prompt_col)), 256))
+    answered = read_or_empty(spark, store, _CALLS).filter("error is null").select("key")
+    due = (keyed.filter(F.col(prompt_col).isNotNull())
+           .select(F.col("_key").alias("key"), F.col(prompt_col).alias("prompt"))
+           .dropDuplicates(["key"]).join(answered, "key", "left_anti").repartition(partitions, "key"))
+    write_table(due.mapInPandas(_call_partition(client_factory, dict(params)), _CALLS), store)
+    replied = F.col("error").isNull()
+    calls = (spark.read.schema(_CALLS).parquet(store).groupBy(F.col("key").alias("_key"))
+             .agg(F.max("response").alias("response"),
+                  F.when(~F.bool_or(replied), F.max_by("error", "called_at")).alias("error"),
+                  F.count("*").cast("int").alias("calls")))
+    return (keyed.join(calls, "_key", "left").drop("_key")
+            .withColumn("calls", F.coalesce("calls", F.lit(0))))
 
 
 class DryRunClient:
@@ -133,3 +153,19 @@ class DryRunClient:
 
 def dry_run_client() -> DryRunClient:
     return DryRunClient()
+
+
+class DigestClient:
+    """A client that calls no model: it answers with the SHA-256 of the prompt.
+
+    Calls for prompts whose digest starts with ``failing`` fail, to rehearse a partial outage.
+    """
+
+    def __init__(self, failing: str | None = None):
+        self.failing = failing
+
+    def complete(self, prompt: str, **params) -> str:
+        digest = hashlib.sha256(prompt.encode("utf-8")).hexdigest()
+        if self.failing is not None and digest.startswith(self.failing):
+            raise ConnectionError("the rehearsed outage")
+        return f"\n{digest}\n"

@@ -17,7 +17,10 @@ from estately.operators import model as M
 from estately.operators import search as SR
 from estately.plans import models as PM
 from estately.plans.common import distinct_by, load
+from estately.session import new_run_dir
+from estately.sources.tables import read_table, write_table
 
+NO_DATA_MESSAGE = "No data to analyze."
 NO_MATCH_MESSAGE = "No listings match this search yet; try widening the criteria."
 
 
@@ -125,3 +128,19 @@ def recommendations(spark: SparkSession, data_dir: str,
         "request_id", "listings_in_prompt",
         F.when(F.col("listings_in_prompt") == 0, F.lit(NO_MATCH_MESSAGE))
         .otherwise(F.col("response")).alias("response"), "error")
+
+
+def answered_after_outage(spark: SparkSession, data_dir: str, store: str | None = None
+                          ) -> DataFrame:
+    """Recommendations for all search requests from two runs over one reply store.
+
+    In the first run some calls fail, as in a partial outage of the model; the second sends
+    only those again. ``calls`` is the number of times each request's prompt was sent.
+    """
+    store, kept = store or new_run_dir(spark, "replies"), new_run_dir(spark, "prompts")
+    write_table(shortlist_prompts(spark, data_dir), kept)
+    prompts = read_table(spark, kept)
+    for client in (lambda: AD.DigestClient(failing="0"), AD.DigestClient):
+        done = AD.complete(prompts, "prompt", client, store=store)
+    reply = F.when(F.col("prompt").isNull(), NO_DATA_MESSAGE).otherwise(F.col("response"))
+    return done.select("request_id", "prompt", reply.alias("reply"), "calls")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import sys
+import tempfile
 
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -58,3 +61,35 @@ def test_valuation_prompts_carry_fields_and_value(spark, small_dir):
 def test_recommendations_without_matches_make_no_call(spark, small_dir):
     out = PA.recommendations(spark, small_dir).filter(F.col("listings_in_prompt") == 0).collect()
     assert all(r.response == PA.NO_MATCH_MESSAGE and r.error is None for r in out)
+
+
+class Counting:
+    """A stand-in client for the tests: notes every call in a file of its own."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def complete(self, prompt, **params):
+        with tempfile.NamedTemporaryFile("w", dir=self.folder, delete=False) as f:
+            f.write(prompt)
+        return prompt.upper()
+
+
+def test_answered_prompts_are_sent_once_over_actions_and_runs(spark, work_dir):
+    sent = tempfile.mkdtemp(prefix="run-")
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a"), (4, None)], "id long, prompt string")
+    for _ in range(2):
+        done = AD.complete(df, "prompt", lambda: Counting(sent), store=f"{work_dir}/replies")
+        for _ in range(2):
+            got = {r.id: (r.response, r.calls) for r in done.collect()}
+            assert got == {1: ("A", 1), 2: ("B", 1), 3: ("A", 1), 4: (None, 0)}
+    assert len(os.listdir(sent)) == 2
+
+
+def test_only_failed_calls_are_repeated(spark, small_dir, work_dir):
+    got = PA.answered_after_outage(spark, small_dir, work_dir).collect()
+    assert {r.calls for r in got if r.prompt} == {1, 2}
+    for r in got:
+        digest = r.prompt and hashlib.sha256(r.prompt.encode()).hexdigest()
+        assert r.reply == (digest or PA.NO_DATA_MESSAGE)
+        assert r.calls == (0 if r.prompt is None else 2 if digest.startswith("0") else 1)
