@@ -1,13 +1,13 @@
 """A listing store that submission batches append to, replay-safely.
 
-Layout: ``<root>/rows/batch=<n>/`` holds the listing rows batch ``n``
+Layout: batch ``n`` of the table ``<root>/rows`` holds the listing rows that it
 appended. The listings the store starts from are either referenced (the URI
 of an existing Parquet table, kept in ``<root>/_base`` and never copied or
 written) or copied in as batch -1. Rows appended from submissions
 keep their ``submission_id`` and ``submitted_at``. Batch ``n`` is decided
-against batches below ``n`` only and overwrites its own partitions (rows,
-statuses, rejects), so a batch run twice, after a failure or a stream
-restart, appends once. ``<root>/_last`` names the last finished batch, and
+against batches below ``n`` only, and a second run of it takes the place of
+the first (rows, statuses, rejects), so a batch run twice, after a failure or
+a stream restart, appends once. ``<root>/_last`` names the last finished batch, and
 ``next_batch`` the number for new submissions: an unfinished batch is repeated
 under its own number. The store assumes one writer at a time.
 """
@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from estately import schema as S
 from estately.operators import ingest as I
 from estately.sources import versioned as VT
-from estately.sources.tables import read_or_empty
 
 INITIAL_BATCH = -1
 STORE_FIELDS = S.LISTING_FIELDS + [("submission_id", T.LongType()),
@@ -41,8 +40,7 @@ def create_store(spark: SparkSession, root: str, listings: DataFrame | str) -> N
         return
     seeded = I.append_listings(listings.select(*S.LISTING_COLUMNS),
                                spark.createDataFrame([], STORE_SCHEMA))
-    seeded.select(*STORE_COLUMNS).write.mode("overwrite").parquet(
-        _dir(root, f"rows/batch={INITIAL_BATCH}"))
+    VT.write_batch(seeded.select(*STORE_COLUMNS), _dir(root, "rows"), INITIAL_BATCH)
 
 
 def store_exists(spark: SparkSession, root: str) -> bool:
@@ -59,40 +57,33 @@ def next_batch(spark: SparkSession, root: str) -> int:
 def read_store(spark: SparkSession, root: str, before_batch: int | None = None,
                with_batch: bool = False) -> DataFrame:
     """Rows of the store, optionally only those of batches before ``before_batch``."""
-    d = _dir(root, "rows")
-    schema = T.StructType(STORE_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-    df = read_or_empty(spark, d, schema, basePath=d)
+    df = VT.read_batches(spark, _dir(root, "rows"), STORE_SCHEMA, before_batch)
     base = VT.read_text(spark, _dir(root, "_base"))
     if base:
         listed = spark.read.parquet(base).select(
             *S.LISTING_COLUMNS, F.lit(None).cast("long").alias("submission_id"),
             F.lit(None).cast("timestamp").alias("submitted_at"),
             F.lit(INITIAL_BATCH).cast("long").alias("batch"))
-        df = listed.unionByName(df.select(*schema.names))
-    if before_batch is not None:
-        df = df.filter(F.col("batch") < before_batch)
+        df = listed.unionByName(df)
     return df if with_batch else df.drop("batch")
 
 
 STATUS_SCHEMA = T.StructType([
     T.StructField("submission_id", T.LongType()), T.StructField("status", T.StringType()),
     T.StructField("reasons", T.ArrayType(T.StringType())),
-    T.StructField("property_id", T.StringType()), T.StructField("batch", T.LongType())])
+    T.StructField("property_id", T.StringType())])
 
 
 def read_statuses(spark: SparkSession, root: str, before_batch: int | None = None
                   ) -> DataFrame:
     """Status, reasons and id of every submission decided so far."""
-    d = _dir(root, "status")
-    df = read_or_empty(spark, d, STATUS_SCHEMA, basePath=d)
-    if before_batch is not None:
-        df = df.filter(F.col("batch") < before_batch)
-    return df.drop("batch")
+    return VT.read_batches(spark, _dir(root, "status"), STATUS_SCHEMA, before_batch).drop("batch")
 
 
-def read_rejects(spark: SparkSession, root: str) -> DataFrame:
-    d = _dir(root, "rejects")
-    return spark.read.option("basePath", d).parquet(d).drop("batch")
+def read_rejects(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Submissions that were not accepted, in their own ``schema``, with status and reasons."""
+    fields = [*schema.fields, STATUS_SCHEMA["status"], STATUS_SCHEMA["reasons"]]
+    return VT.read_batches(spark, _dir(root, "rejects"), T.StructType(fields)).drop("batch")
 
 
 def ingest_batch(spark: SparkSession, subs: DataFrame, root: str, batch: int,
@@ -107,20 +98,18 @@ def ingest_batch(spark: SparkSession, subs: DataFrame, root: str, batch: int,
     base = store.filter(F.col("submission_id").isNull())
     prior = store.filter(F.col("submission_id").isNotNull())
     statuses = I.submission_statuses(subs, base, list(order), prior)
-    tmp = _dir(root, f"_decided/batch={batch}")
-    statuses.write.mode("overwrite").parquet(tmp)
-    statuses = spark.read.parquet(tmp)
+    statuses = VT.write_batch(statuses, _dir(root, "decided"), batch)
     accepted = subs.join(statuses.filter(F.col("status") == "accepted")
                          .select("submission_id"), "submission_id", "left_semi")
     conformed = I.conform_submissions(accepted).drop("property_id")
     content = [c for c in S.LISTING_COLUMNS if c != "property_id"]
     ids = I.assign_ids(conformed, store.select("property_id"), content_cols=content, width=id_width)
     rows = conformed.join(ids, "submission_id", "inner")
-    rows.select(*STORE_COLUMNS).write.mode("overwrite").parquet(_dir(root, f"rows/batch={batch}"))
+    VT.write_batch(rows.select(*STORE_COLUMNS), _dir(root, "rows"), batch)
     out = statuses.join(ids, "submission_id", "left").select(
         "submission_id", "status", "reasons", "property_id")
-    out.write.mode("overwrite").parquet(_dir(root, f"status/batch={batch}"))
-    (subs.join(statuses.filter(F.col("status") != "accepted"), "submission_id", "inner")
-     .write.mode("overwrite").parquet(_dir(root, f"rejects/batch={batch}")))
+    out = VT.write_batch(out, _dir(root, "status"), batch)
+    rejects = subs.join(statuses.filter(F.col("status") != "accepted"), "submission_id", "inner")
+    VT.write_batch(rejects, _dir(root, "rejects"), batch)
     VT.write_text(spark, _dir(root, "_last"), str(max(batch, next_batch(spark, root) - 1)))
-    return spark.read.parquet(_dir(root, f"status/batch={batch}"))
+    return out

@@ -226,7 +226,8 @@ def features_array(model: PipelineModel, prepared: DataFrame) -> DataFrame:
 
 
 def save_model(model: PipelineModel, uri: str) -> None:
-    model.write().overwrite().save(uri)
+    """Save to a new folder; fails if there is one at ``uri``."""
+    model.save(uri)
 
 
 def load_model(uri: str) -> PipelineModel:

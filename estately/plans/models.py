@@ -8,6 +8,7 @@ session's storage root.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -252,22 +253,29 @@ def value_requests(model: PipelineModel, requests: DataFrame, spec: M.ModelSpec,
     return scored.withColumns({"predicted": F.col("prediction"), "rounded": rounded})
 
 
-def stored_model(spark: SparkSession, data_dir: str, spec: M.ModelSpec,
-                 models: str | None = None) -> PipelineModel:
-    """The purpose's model from the folder ``models``, fitted and saved there if it is missing.
+def kept_model(spark: SparkSession, models: str, name: str, fit: Callable[[], PipelineModel]
+               ) -> PipelineModel:
+    """The model ``name`` of the folder ``models``, fitted and saved there if it is missing.
 
-    Without a folder the model is fitted and not kept. A marker written last tells a complete
-    model from one whose saving broke off.
+    A marker written last names the folder of the complete model, so one whose saving broke
+    off is never loaded.
     """
-    if models is None:
-        return train(_cleaned(spark, data_dir), spec)[0]
-    uri, marker = f"{models}/{spec.purpose}", f"{models}/_{spec.purpose}_saved"
-    if VT.read_text(spark, marker) is None:
-        M.save_model(train(_cleaned(spark, data_dir), spec)[0], uri)
+    marker = f"{models}/_{name}_saved"
+    uri = VT.read_text(spark, marker)
+    if uri is None:
+        uri = f"{models}/{name}-{VT.new_version()}"
+        M.save_model(fit(), uri)
         VT.write_text(spark, marker, uri)
     return M.load_model(uri)
 
 
+def stored_model(spark: SparkSession, data_dir: str, spec: M.ModelSpec,
+                 models: str | None = None) -> PipelineModel:
+    """The purpose's model, kept in the folder ``models``; without one it is fitted each time."""
+    fit = lambda: train(_cleaned(spark, data_dir), spec)[0]
+    return fit() if models is None else kept_model(spark, models, spec.purpose, fit)
+
+
 def sale_request_values(spark: SparkSession, data_dir: str, models: str | None = None
                         ) -> DataFrame:
     """Rate, total price and display text for every 'buy' valuation request.
@@ -335,12 +343,11 @@ def reloaded_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrained_after_ingest(spark: SparkSession, data_dir: str, store: str | None = None
                            ) -> DataFrame:
     """Ingest the submissions, then refit and save the sale model on the grown store."""
-    store = forms.seeded_listing_store(spark, data_dir, store)
-    subs = distinct_by(load(spark, data_dir, "submissions"), "submission_id")
-    LS.ingest_batch(spark, subs, store, batch=0)
+    store = store or new_run_dir(spark, "listing-store")
+    forms.ingested_submissions(spark, data_dir, store)
     cleaned = C.clean_listings(LS.read_store(spark, store).select(*S.LISTING_COLUMNS))
     model, rows = train(cleaned, M.SALE)
-    M.save_model(model, f"{store}/models/sale")
+    M.save_model(model, f"{store}/models/sale-{VT.new_version()}")
     report = training_report(model, rows, M.SALE)
     total = M.model_rows(cleaned, M.SALE).count()
     return report.select(F.lit(total).cast("long").alias("total_rows"), "*")

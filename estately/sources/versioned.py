@@ -68,6 +68,35 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType | None = N
     return reader.load(folder)
 
 
+def write_batch(df: DataFrame, root: str, batch: int) -> DataFrame:
+    """Write ``df`` as batch ``batch`` of the table at ``root``, and read it back.
+
+    A batch that is run again, after a failure or a restart, takes the place of its earlier
+    attempt. Nothing is deleted: each attempt has a folder of its own, and a marker that names
+    it is created when it is complete.
+    """
+    spark, attempt = df.sparkSession, new_version()
+    folder = f"{root.rstrip('/')}/batch={batch}/attempt={attempt}"
+    df.write.parquet(folder)
+    fs, marker = _fs(spark, f"{root.rstrip('/')}/_batches/{batch}.{attempt}")
+    fs.create(marker, False).close()
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None
+                 ) -> DataFrame:
+    """Rows of all complete batches, or of those below ``before``, and their ``batch``."""
+    fs, d = _fs(spark, f"{root.rstrip('/')}/_batches")
+    names = sorted(s.getPath().getName() for s in fs.listStatus(d)) if fs.exists(d) else []
+    last = {int(batch): attempt for batch, attempt in (n.split(".") for n in names)}
+    folders = [f"{root.rstrip('/')}/batch={batch}/attempt={attempt}"
+               for batch, attempt in last.items() if before is None or batch < before]
+    if not folders:
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+    df = spark.read.schema(schema).option("basePath", root).parquet(*folders)
+    return df.select(*schema.names, df.batch.cast("long").alias("batch"))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 text file (a pointer or marker), replacing any old one."""
     fs, p = _fs(spark, path)

@@ -129,7 +129,7 @@ def test_ingest_then_replay_appends_nothing(spark, work_dir):
              .collect()}
     assert rerun == {k: v.property_id for k, v in first.items()}
     assert LS.read_store(spark, work_dir).count() == size
-    rejects = LS.read_rejects(spark, work_dir).select("submission_id", "reasons").collect()
+    rejects = LS.read_rejects(spark, work_dir, subs.schema).select("submission_id", "reasons").collect()
     assert {r.submission_id for r in rejects} >= {3, 4}
 
 
