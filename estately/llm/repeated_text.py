@@ -12,7 +12,6 @@ very many different stretches share one anchor, their windows are counted by dig
 
 from __future__ import annotations
 
-import hashlib
 from collections import Counter
 from collections.abc import Iterator
 
