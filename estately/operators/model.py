@@ -153,8 +153,14 @@ def independent_columns(train_features: DataFrame, col: str = "features",
     return keep
 
 
+def plausible_rates(sales: DataFrame, factor: int = 10) -> DataFrame:
+    """Sales whose rate is at most ``factor`` times off the government rate; others are typos."""
+    rate, official = F.col("owner_price_per_sqft").cast("long"), F.col("gov_price_per_sqft").cast("long")
+    return sales.filter((rate * factor >= official) & (rate <= official * factor))
+
+
 def fit_model(train: DataFrame, spec: ModelSpec, full_rank: bool = True, max_iter: int = 100,
-              tol: float = 1e-6) -> PipelineModel:
+              tol: float = 1e-6, weight: str | None = None) -> PipelineModel:
     """Least squares with intercept, no penalty.
 
     ``train`` holds prepared training rows. The result is one
@@ -162,12 +168,14 @@ def fit_model(train: DataFrame, spec: ModelSpec, full_rank: bool = True, max_ite
     regression, whose prediction column is ``prediction``. With
     ``full_rank=False`` every training level keeps its indicator and MLlib
     falls back to its iterative solver on the singular normal equations.
+    ``weight`` names a column with the weights of the rows.
     """
     encoder = fit_encoder(train, spec)
     # The correlation and the regression each scan the training rows several
     # times; they need only the assembled vector and the label, so those are
     # what is kept in memory (spilling to disk) while fitting.
-    encoded = encoder.transform(train).select("features", spec.label).persist()
+    encoded = encoder.transform(train).select(
+        "features", spec.label, *([weight] if weight else [])).persist()
     try:
         if full_rank:
             keep = independent_columns(encoded)
@@ -178,6 +186,8 @@ def fit_model(train: DataFrame, spec: ModelSpec, full_rank: bool = True, max_ite
                               predictionCol="prediction", fitIntercept=True, regParam=0.0,
                               elasticNetParam=0.0, standardization=True, solver="auto",
                               maxIter=max_iter, tol=tol)
+        if weight:
+            lr.setWeightCol(weight)
         fitted = lr.fit(slicer.transform(encoded))
         return PipelineModel(stages=[*encoder.stages, slicer, fitted])
     finally:
