@@ -23,8 +23,9 @@ from estately.session import ship_package
 MIN_WORDS = 20
 #: Most percent of a kept text's words that may lie in repeated passages.
 MAX_REPEATED_PERCENT = 30
-#: Most words of a single repeated passage in a kept text.
-MAX_LONGEST_REPEAT = 1000
+#: Most words of a single repeated passage in a kept text. Refrains and set phrases are
+#: shorter; a longer passage was pasted twice, however little of a long text it covers.
+MAX_LONGEST_REPEAT = 100
 #: Fewest words of a repeated passage.
 WINDOW = 8
 
