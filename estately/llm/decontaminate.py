@@ -20,8 +20,12 @@ from estately.plans.common import load
 #: Word positions of each mask that must agree. Of 13 words in a row any two may be replaced:
 #: one of the masks still fits at one of the words.
 MASKS = ((0, 1, 2, 3, 6, 7), (0, 1, 3, 5, 6, 7))
-#: The mask for items too short for the others.
-SHORT_MASK = (0, 1, 2)
+#: The masks for windows of fewer than 13 words. From 10 words on any two may be replaced, from
+#: 5 words on any one: three, or two, runs of three words lie side by side, and of 5 words the
+#: second mask fits around the middle one.
+SHORT_MASKS = ((0, 1, 2), (0, 1, 3))
+#: Fewest words of a window that ``MASKS`` are enough for.
+LONG_WINDOW = 13
 #: Words of the window that must agree; a shorter item is compared whole.
 MIN_WORDS = 13
 #: Least share of the words of a window that agree.
@@ -65,20 +69,19 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     repeat an id are reported as one. Items of fewer than three words are too common to be
     found and are left out, as are null and empty texts.
     """
-    span = max(mask[-1] for mask in MASKS) + 1
     items = written(
         benchmark.select(F.col(item_id).alias("item_id"), word_hashes(F.col(text)).alias("item"))
-        .where(F.size("item") > SHORT_MASK[-1])
+        .where(F.size("item") > SHORT_MASKS[0][-1])
         .select("item_id", "item", F.xxhash64("item").alias("key")), "items")
-    short = F.size("item") < span
-    masks = MASKS if items.where(short).isEmpty() else (*MASKS, SHORT_MASK)
+    short = F.least(F.size("item"), F.lit(min_words)) < LONG_WINDOW
+    masks = MASKS if items.where(short).isEmpty() else (*MASKS, *SHORT_MASKS)
     spans = F.array(*(F.lit(mask[-1] + 1) for mask in masks))
     wanted = written(
         items.select("key", "item", F.posexplode(_seeds(F.col("item"), masks)).alias("p", "seed"))
         .select("key", "seed", (F.col("p") % F.size("item")).alias("at"), F.size("item").alias("n"),
-                F.floor(F.col("p") / F.size("item")).cast("int").alias("mask"))
+                short.alias("short"), F.floor(F.col("p") / F.size("item")).cast("int").alias("mask"))
         .where((F.col("at") + F.get(spans, F.col("mask")) <= F.col("n"))
-               & ((F.col("mask") < len(MASKS)) | (F.col("n") < span)))
+               & ((F.col("mask") >= len(MASKS)) == F.col("short")))
         .select("seed", "key", "at", "n").distinct(), "seeds")
     few = wanted.count() <= MAX_BROADCAST_SEEDS
 
