@@ -86,19 +86,23 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit(term: np.ndarray, bounds: np.ndarray, label: np.ndarray, least_texts: int = 5,
         least_apart: float = 4.0, epochs: int = 20, batch: int = 256, rate: float = 0.1, sparsity: float = 2e-4,
-        seed: int = 3) -> Machine:
+        crowding: float = 1e-5, seed: int = 3) -> Machine:
     """Fit a machine by AdaGrad on the log loss.
 
-    Terms in fewer than ``least_texts`` texts are left out, and so are those whose texts have
-    the label about as often as all texts, within ``least_apart`` standard deviations; the many
-    neutral terms of a long text would otherwise add up. ``sparsity`` pulls weights and vectors
-    to zero.
+    Terms in fewer than ``least_texts`` texts are left out. Neutral terms, whose texts have the
+    label about as often as all texts, within ``least_apart`` standard deviations, get no weight
+    of their own but keep their vectors, as they may matter beside another term. ``sparsity``
+    pulls weights and vectors to zero. The vectors of neutral terms are pulled by ``crowding``
+    times the mean number of terms in a text instead: the more terms a text has, the more their
+    chance pairs would add up.
     """
     share = np.clip(label.mean(), 0.001, 0.999) if len(label) else 0.5
     often = np.bincount(term, minlength=1 << TERM_BITS)
     marked = np.bincount(term, np.repeat(label, np.diff(bounds)), 1 << TERM_BITS)
     apart = np.abs(marked - often * share) / np.sqrt(np.maximum(often, 1) * share * (1 - share))
-    used = np.flatnonzero((often >= least_texts) & (apart >= least_apart))
+    used = np.flatnonzero(often >= least_texts)
+    telling = apart[used] >= least_apart
+    pull = np.where(telling, sparsity, crowding * len(term) / max(len(label), 1))
     place = np.full(1 << TERM_BITS, -1, np.int32)
     place[used] = np.arange(len(used))
     rng = np.random.default_rng(seed)
@@ -120,16 +124,19 @@ def fit(term: np.ndarray, bounds: np.ndarray, label: np.ndarray, least_texts: in
             error = (_sigmoid(raw) - label[rows]) / len(rows)
             model.bias -= rate * float(error.sum())
             touched, own = np.unique(at, return_inverse=True)
-            slopes = [(model.weight, seen, np.bincount(own, error[text], len(touched)))]
+            slope = np.bincount(own, error[text], len(touched)) * telling[touched]
+            slopes = [(model.weight, seen, slope, sparsity)]
             for vector, squares, total in zip(model.vectors, seen_vectors, sums):
                 slope = error[text] * (total[text] - vector[at])
-                slopes.append((vector, squares, np.bincount(own, slope, len(touched))))
-            for values, squares, slope in slopes:
+                slopes.append((vector, squares, np.bincount(own, slope, len(touched)), pull[touched]))
+            for values, squares, slope, pulled in slopes:
                 squares[touched] += slope ** 2
                 step = rate / np.sqrt(squares[touched])
                 moved = values[touched] - step * slope
-                values[touched] = np.sign(moved) * np.maximum(np.abs(moved) - step * sparsity, 0)
-    return model
+                values[touched] = np.sign(moved) * np.maximum(np.abs(moved) - step * pulled, 0)
+    active = (model.weight != 0) | model.vectors.any(axis=0)
+    place[used] = np.where(active, np.cumsum(active) - 1, -1)
+    return Machine(place, model.bias, model.weight[active], model.vectors[:, active])
 
 
 def _packed_terms(texts: pa.Array) -> pa.Array:
