@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from estately import functions as EF
 from estately.session import new_run_dir, ship_package
-from estately.sources.tables import read_or_empty, write_table
+from estately.sources.tables import read_or_empty, read_table, write_table
 
 
 class CompletionClient(Protocol):
@@ -80,6 +80,8 @@ def recommendation_prompts(requests: DataFrame, shortlisted: DataFrame,
 
 #: Most calls that run at the same time unless the caller says otherwise.
 CONCURRENT_CALLS = 16
+#: Calls whose replies are committed together: the most that a broken run can lose.
+WAVE_CALLS = 2048
 
 _CALLS = T.StructType([T.StructField("key", T.StringType()),
                        T.StructField("response", T.StringType()),
@@ -108,15 +110,20 @@ def _call_partition(factory: ClientFactory, params: dict):
 
 
 def complete(df: DataFrame, prompt_col: str, client_factory: ClientFactory,
-             partitions: int = CONCURRENT_CALLS, store: str | None = None, **params) -> DataFrame:
+             partitions: int = CONCURRENT_CALLS, store: str | None = None,
+             wave_calls: int = WAVE_CALLS, **params) -> DataFrame:
     """Add ``response``, ``error`` and ``calls`` for the prompt in ``prompt_col`` of every row.
 
     The table at path ``store`` keeps one row per call, under a digest of prompt and
     ``params``. Distinct prompts without a reply there are sent once, now, in ``partitions``
     tasks (the bound on concurrent calls); the result only reads the table. Without a path the
     replies go to a new folder. ``calls`` counts how often the prompt was sent so far; rows
-    without a prompt have 0 and neither reply nor error. If an executor is lost, the prompts
-    of its unfinished tasks are sent again.
+    without a prompt have 0 and neither reply nor error.
+
+    Prompts are sent in waves of about ``wave_calls``, and the replies of a wave are stored
+    before the next one starts. A run that breaks off loses the replies of its last wave only;
+    the next run sends those prompts again. If an executor is lost, the prompts of its
+    unfinished tasks are sent again.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -126,8 +133,16 @@ def complete(df: DataFrame, prompt_col: str, client_factory: ClientFactory,
     answered = read_or_empty(spark, store, _CALLS).filter("error is null").select("key")
     due = (keyed.filter(F.col(prompt_col).isNotNull())
            .select(F.col("_key").alias("key"), F.col(prompt_col).alias("prompt"))
-           .dropDuplicates(["key"]).join(answered, "key", "left_anti").repartition(partitions, "key"))
-    write_table(due.mapInPandas(_call_partition(client_factory, dict(params)), _CALLS), store)
+           .dropDuplicates(["key"]).join(answered, "key", "left_anti"))
+    waiting = new_run_dir(spark, "waiting-prompts")  # so that no wave finds them anew
+    write_table(due, waiting)
+    due = read_table(spark, waiting, schema=due.schema)
+    waves = max(1, -(-due.count() // wave_calls))
+    for wave in range(waves):
+        calls = (due.filter(F.pmod(F.xxhash64("key"), F.lit(waves)) == wave)
+                 .repartition(partitions, "key")
+                 .mapInPandas(_call_partition(client_factory, dict(params)), _CALLS))
+        write_table(calls, store)
     replied = F.col("error").isNull()
     calls = (spark.read.schema(_CALLS).parquet(store).groupBy(F.col("key").alias("_key"))
              .agg(F.max("response").alias("response"),

@@ -68,6 +68,14 @@ def read_store(spark: SparkSession, root: str, before_batch: int | None = None,
     return df if with_batch else df.drop("batch")
 
 
+def row_files(root: str) -> str:
+    """A pattern of the folders that appended rows land in, for reading them as a stream.
+
+    A batch that was run twice leaves its rows twice there, equal in ``submission_id``.
+    """
+    return f"{_dir(root, 'rows')}/batch=*/attempt=*"
+
+
 STATUS_SCHEMA = T.StructType([
     T.StructField("submission_id", T.LongType()), T.StructField("status", T.StringType()),
     T.StructField("reasons", T.ArrayType(T.StringType())),

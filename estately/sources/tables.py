@@ -15,7 +15,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, uri: str, fmt: str = "parquet",
-               schema: T.StructType | None = None, **options) -> DataFrame:
+               schema: T.StructType | str | None = None, **options) -> DataFrame:
     """Scan a table of the given format; a declared schema skips inference."""
     reader = spark.read.format(fmt).options(**options)
     if schema is not None:
@@ -28,14 +28,14 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return cond == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
 
 
-def read_or_empty(spark: SparkSession, uri: str, schema: T.StructType,
+def read_or_empty(spark: SparkSession, uri: str, schema: T.StructType | str,
                   fmt: str = "parquet", **options) -> DataFrame:
-    """Read a table, or zero rows of ``schema`` when the path does not exist.
+    """The columns of ``schema`` in a table, or zero rows when the path is missing or has no files.
 
-    Only a missing path reads as empty; any other failure propagates.
+    ``schema`` may be a DDL string. Any other failure propagates.
     """
     try:
-        df = read_table(spark, uri, fmt, schema if fmt != "parquet" else None, **options)
+        df = read_table(spark, uri, fmt, schema, **options)
         df.schema  # resolves the relation, so a missing path fails here
         return df
     except AnalysisException as err:

@@ -7,6 +7,8 @@ import os
 import sys
 import tempfile
 
+import pytest
+
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -93,3 +95,24 @@ def test_only_failed_calls_are_repeated(spark, small_dir, work_dir):
         digest = r.prompt and hashlib.sha256(r.prompt.encode()).hexdigest()
         assert r.reply == (digest or PA.NO_DATA_MESSAGE)
         assert r.calls == (0 if r.prompt is None else 2 if digest.startswith("0") else 1)
+
+
+class Dying(Counting):
+    """A stand-in client that takes its whole worker process down at the eighth call."""
+
+    def complete(self, prompt, **params):
+        if len(os.listdir(self.folder)) == 7:
+            os._exit(1)
+        return super().complete(prompt, **params)
+
+
+def test_a_broken_run_keeps_the_replies_of_finished_waves(spark, work_dir):
+    sent, store = tempfile.mkdtemp(prefix="run-"), f"{work_dir}/replies"
+    df = spark.createDataFrame([(k, f"prompt {k}") for k in range(12)], "id long, prompt string")
+    with pytest.raises(Exception):
+        AD.complete(df, "prompt", lambda: Dying(sent), partitions=1, store=store, wave_calls=3)
+    kept = spark.read.parquet(store).count()
+    assert 0 < kept <= 7
+    done = AD.complete(df, "prompt", lambda: Counting(sent), partitions=1, store=store, wave_calls=3)
+    assert {(r.response, r.calls) for r in done.collect()} == {(f"PROMPT {k}", 1) for k in range(12)}
+    assert len(os.listdir(sent)) == 12 + 7 - kept

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import glob
+import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from conftest import rows
 from estately import schema as S
 from estately.operators import clean as C
-from estately.plans import forms
+from estately.plans import accounts, forms
 from estately.plans.common import load
 from estately.sources import csv as CSV
+from estately.sources import tables as ST
 from estately.sources import versioned as VT
 from helpers import listing, listings_df
 
@@ -48,3 +53,29 @@ def test_export_writes_null_empty_and_blank_quoted(spark, work_dir):
     assert fields[names.index("view")] == '""'
     assert fields[names.index("photos")] == ""
     assert " padded " in record
+
+
+def test_missing_and_empty_folders_read_as_no_rows(spark, work_dir):
+    for schema in ("a long, b string", T.StructType().add("a", "long").add("b", "string")):
+        for path in (work_dir, f"{work_dir}/missing"):
+            got = ST.read_or_empty(spark, path, schema)
+            assert got.dtypes == [("a", "bigint"), ("b", "string")] and got.isEmpty()
+    with open(f"{work_dir}/broken.parquet", "w") as f:
+        f.write("made up for the test: no Parquet")
+    with pytest.raises(Exception):
+        ST.read_or_empty(spark, work_dir, "a long").collect()
+    with pytest.raises(Exception, match="no-such-format"):
+        ST.read_or_empty(spark, work_dir, "a long", fmt="no-such-format")
+
+
+def test_a_missing_account_file_is_created_by_the_merge_only(spark, small_dir, work_dir):
+    folder = f"{work_dir}/data"
+    shutil.copytree(f"{small_dir}/customer_accounts.parquet", f"{folder}/customer_accounts.parquet") \
+        if os.path.isdir(f"{small_dir}/customer_accounts.parquet") else (
+            os.makedirs(folder), shutil.copy(f"{small_dir}/customer_accounts.parquet", folder))
+    for audit in (accounts.blank_account_rows, accounts.repeated_emails):
+        assert {r.role for r in audit(spark, folder).collect()} <= {"customer"}
+    assert os.listdir(folder) == ["customer_accounts.parquet"]
+    merged = accounts.merged_accounts(spark, folder)
+    assert {r.role for r in merged.select("role").distinct().collect()} == {"customer"}
+    assert spark.read.parquet(f"{folder}/owner_accounts.parquet").columns == S.ACCOUNT_SCHEMA.names
