@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estately import functions as EF
 from estately import schema as S
-from estately.operators.joins import keys_not_in
 
 
 def grouped_by_content(df: DataFrame, key: str = "property_id", keep: tuple[str, ...] = ()
@@ -130,56 +130,52 @@ def identity(df: DataFrame) -> list:
     return out
 
 
-ID_COLS = [f"id_{c}" for c in S.IDENTITY_COLUMNS]
+def identities(df: DataFrame, submission_id: Column | None = None) -> DataFrame:
+    """The ``identity`` digest of each row, beside its ``property_id`` and ``submission_id``.
+
+    Rows with equal identity columns have equal digests, NULL equal to NULL. Without
+    ``submission_id`` the rows count as listings that were there from the start.
+    """
+    return df.select(_identity_digest(df).alias("identity"), "property_id",
+                     F.lit(submission_id).cast("long").alias("submission_id"))
 
 
-def _join_on_identity(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Join on the identity columns, NULL equal to NULL, keeping the left's copies."""
-    r = right.select(*[F.col(c).alias(f"r_{c}") if c in ID_COLS else F.col(c)
-                       for c in right.columns])
-    cond = None
-    for c in ID_COLS:
-        e = F.col(c).eqNullSafe(F.col(f"r_{c}"))
-        cond = e if cond is None else cond & e
-    out = left.join(r, cond, how)
-    return out if how in ("left_semi", "left_anti") else out.drop(*[f"r_{c}" for c in ID_COLS])
+def _identity_digest(df: DataFrame) -> Column:
+    return F.sha2(F.to_json(F.struct(*identity(df))), 256)
 
 
 def find_duplicates(subs: DataFrame, listings: DataFrame,
-                    order: list[str] = ("submitted_at", "submission_id"),
-                    prior: DataFrame | None = None) -> DataFrame:
-    """Status of each submission: 'stored', 'repeat' (of an earlier one) or 'new'.
-
-    ``order`` ranks submissions; the earliest one per identity comes from an
-    aggregation (partial per partition), not a sort of each identity's rows.
-    ``prior`` holds submissions accepted before these (with their
-    ``submission_id``); matching one of them is a repeat.
+                    order: list[str] = ("submitted_at", "submission_id")) -> DataFrame:
+    """Status of each submission: 'stored', 'repeat' (of an earlier one) or 'new'."""
+    return find_known(subs, identities(listings), order)
+
+
+def find_known(subs: DataFrame, known: DataFrame,
+               order: list[str] = ("submitted_at", "submission_id")) -> DataFrame:
+    """Status of each submission against ``known`` rows, as ``identities`` gives them.
+
+    A submission that matches a listing is 'stored'; one that matches a submission accepted
+    before, or an earlier one of this batch, is a 'repeat'. ``order`` ranks submissions; the
+    earliest one per identity comes from an aggregation (partial per partition), not a sort of
+    each identity's rows.
     """
-    s = subs.select(*dict.fromkeys(["submission_id", *order]), *identity(subs))
-    rank = F.struct(*[F.col(c) for c in order])
-    first = s.groupBy(*ID_COLS).agg(
-        F.min_by("submission_id", rank).alias("first_submission_id"))
-    # Only stored rows whose identity occurs among these submissions matter:
+    s = subs.select(*dict.fromkeys(["submission_id", *order]), _identity_digest(subs).alias("identity"))
+    first = s.groupBy("identity").agg(
+        F.min_by("submission_id", F.struct(*order)).alias("first_submission_id"))
+    # Only known rows whose identity occurs among these submissions matter:
     # the semi-join lets a large store be filtered without being shuffled.
-    wanted = s.select(*ID_COLS).distinct()
-    candidates = _join_on_identity(listings.select(*identity(listings), "property_id"), wanted,
-                                   "left_semi")
-    stored = candidates.groupBy(*ID_COLS).agg(F.min("property_id").alias("matched_property_id"))
-    j = _join_on_identity(s, first, "left")
-    j = _join_on_identity(j, stored, "left")
-    earlier = F.col("first_submission_id") != F.col("submission_id")
-    if prior is not None:
-        seen = (_join_on_identity(prior.select(*identity(prior), "submission_id"), wanted,
-                                  "left_semi")
-                .groupBy(*ID_COLS).agg(F.min("submission_id").alias("_prior_id")))
-        j = _join_on_identity(j, seen, "left").withColumn(
-            "first_submission_id", F.coalesce("_prior_id", "first_submission_id"))
-        earlier = F.col("_prior_id").isNotNull() | earlier
-    status = (F.when(F.col("matched_property_id").isNotNull(), "stored")
-              .when(earlier, "repeat")
+    from_start = F.col("submission_id").isNull()
+    known = (known.join(first.select("identity"), "identity", "left_semi").groupBy("identity")
+             .agg(F.bool_or(from_start).alias("_stored"),
+                  F.min(F.when(from_start, F.col("property_id"))).alias("matched_property_id"),
+                  F.min("submission_id").alias("_before")))
+    j = s.join(first, "identity").join(known, "identity", "left")
+    first_id = F.coalesce("_before", "first_submission_id")
+    status = (F.when(F.col("_stored"), "stored")
+              .when(F.col("_before").isNotNull() | (first_id != F.col("submission_id")), "repeat")
               .otherwise("new"))
     return j.select("submission_id", status.alias("status"), "matched_property_id",
-                    "first_submission_id", *ID_COLS)
+                    first_id.alias("first_submission_id"))
 
 
 def append_listings(existing: DataFrame, new: DataFrame) -> DataFrame:
@@ -187,87 +183,120 @@ def append_listings(existing: DataFrame, new: DataFrame) -> DataFrame:
     return existing.unionByName(new, allowMissingColumns=True)
 
 
-def content_hash(df: DataFrame, cols: list[str]) -> "F.Column":
+def content_hash(df: DataFrame, cols: list[str]) -> Column:
     """SHA-256 hex of a row's values in ``cols``, stable across runs and partitionings."""
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
 
-def _candidate(h, attempt: int, prefix: str, width: int):
-    digest = F.col(h) if attempt == 0 else F.sha2(F.concat(F.col(h), F.lit(f":{attempt}")), 256)
-    return F.concat(F.lit(prefix), F.upper(F.substring(digest, 1, width)))
+#: Ids that are dealt out together: those that differ in their last digits only.
+_INNER_DIGITS = 2
 
 
-def _least_free(pending: DataFrame, taken: DataFrame, key: str, n: int, prefix: str,
-                width: int) -> DataFrame:
-    """The ``n`` pending rows, by hash, with the ``n`` least ids that nobody holds."""
-    ids = pending.sparkSession.range(16 ** width).select(
-        F.concat(F.lit(prefix), F.lpad(F.hex("id"), width, "0")).alias("_id"))
-    held = taken.select(F.col("_taken").alias("_upper"))
-    free = (ids.join(held, F.upper("_id") == F.col("_upper"), "left_anti")
-            .orderBy("_id").limit(n)
-            .withColumn("_n", F.row_number().over(Window.orderBy("_id"))))
-    rows = pending.withColumn("_n", F.row_number().over(Window.orderBy("_h", key)))
-    return rows.join(free, "_n").select(key, "_h", "_id").checkpoint()
+def _deal(rows: DataFrame, taken: DataFrame, key: str, inner: int) -> DataFrame:
+    """Give the rows of each ``part`` of the id space the ``slot`` they ask for, or a free one.
+
+    Of rows that want the same slot the one with the least hash gets it; the others take what
+    is left in the part, in the order of their hashes. ``slot`` is NULL for rows beyond that.
+    """
+    wanted, held = F.col("rows"), F.coalesce("held", F.array().cast("array<int>"))
+    first = lambda x, i: (~F.get(wanted, i - 1)["slot"].eqNullSafe(x["slot"])
+                          & ~F.array_contains(held, x["slot"]))
+    free = F.array_except(F.sequence(F.lit(0), F.lit(16 ** inner - 1)),
+                          F.concat(held, F.transform("got", lambda x: x["slot"])))
+    row = lambda x, slot: F.struct(x["_h"].alias("_h"), x[key].alias(key), slot.alias("slot"))
+    return (rows.groupBy("part").agg(F.array_sort(F.collect_list(F.struct("slot", "_h", key))).alias("rows"))
+            .join(taken.groupBy("part").agg(F.collect_set("slot").alias("held")), "part", "left")
+            .select("part", "rows", held.alias("held"))
+            .withColumn("got", F.filter("rows", first))
+            .withColumn("free", free)
+            .withColumn("rest", F.array_sort(F.transform(
+                F.array_except("rows", "got"), lambda x: F.struct(x["_h"].alias("_h"), x[key].alias(key)))))
+            .select("part", F.explode(F.concat(
+                F.transform("got", lambda x: row(x, x["slot"])),
+                F.transform("rest", lambda x, i: row(x, F.get("free", i))))).alias("r"))
+            .select("part", "r.*"))
+
+
+def _least_free(rows: DataFrame, taken: DataFrame, key: str, outer: int, inner: int) -> DataFrame:
+    """Match rows and free slots of the whole id space by number, part after part.
+
+    Only sums per part are put in one order, of which there are ``16 ** outer``.
+    """
+    def numbered(parts: DataFrame, items: str) -> DataFrame:
+        ahead = F.sum(F.size(items)).over(Window.orderBy("part")) - F.size(items)
+        return (parts.withColumn("ahead", ahead)
+                .select("part", "ahead", F.posexplode(items).alias("i", "item"))
+                .select("part", "item", (F.col("ahead") + F.col("i")).alias("number")))
+
+    parts = rows.sparkSession.range(16 ** outer).select(
+        F.lpad(F.hex("id"), outer, "0").alias("part") if outer else F.lit("").alias("part"))
+    free = F.array_except(F.sequence(F.lit(0), F.lit(16 ** inner - 1)),
+                          F.coalesce("held", F.array().cast("array<int>")))
+    free = parts.join(taken.groupBy("part").agg(F.collect_set("slot").alias("held")), "part", "left") \
+        .select("part", free.alias("free"))
+    waiting = rows.groupBy("part").agg(F.array_sort(F.collect_list(F.struct("_h", key))).alias("rows"))
+    return (numbered(waiting, "rows").select("number", "item.*")
+            .join(numbered(free, "free"), "number").select("part", "_h", key, F.col("item").alias("slot")))
 
 
 def assign_ids(new: DataFrame, taken_ids: DataFrame, key: str = "submission_id",
                content_cols: list[str] | None = None, prefix: str = S.PROPERTY_ID_PREFIX,
-               width: int = 6, max_rounds: int = 64) -> DataFrame:
+               width: int = 6) -> DataFrame:
     """Give each row of ``new`` an id of ``prefix`` plus ``width`` upper-case hex digits.
 
-    The first candidate comes from a hash of the row's content, so the same
-    rows get the same ids on every run. Candidates held by ``taken_ids``
-    (compared case-insensitively) or by another row are retried with the next
-    hash; among rows wanting the same free id the smallest content hash (then
-    key) wins.
-    Each round is one anti-join and one aggregation, and its result is
-    checkpointed so lineage stays short. Rows still without an id after
-    ``max_rounds``, which happens only when the id space is nearly full, take
-    the least free ids in the order of their hashes. Fails when fewer ids are
-    free than there are rows.
+    A row asks for the id that a hash of its content names, so the same rows get the same ids
+    on every run. New rows and ``taken_ids`` (compared case-insensitively) are dealt out by the
+    first digits of the id, and collisions are solved inside each such part: the smallest
+    hash keeps the id, the others take free ids of the part. Rows that find their part full
+    ask once more, elsewhere; what is left then, in an id space that is nearly full, is matched
+    with the least free ids. So the number of jobs doesn't depend on the rows.
+
+    Of rows with equal content, all but the one with the least ``key`` are told apart by their
+    keys. Fails when fewer ids are free than there are rows.
     """
     from estately.session import storage_root
     storage_root(new.sparkSession)  # checkpoints go to the session's shared folder
+    inner = min(_INNER_DIGITS, width)
+    outer = width - inner
     cols = content_cols or [c for c in new.columns if c != key]
-    # Materialised first: every round joins it with itself, and re-planning the
-    # caller's whole input per round would be slow.
-    pending = new.select(key, content_hash(new, cols).alias("_h")).checkpoint()
-    taken = taken_ids.select(F.upper(F.col(taken_ids.columns[0])).alias("_taken"))
-    taken = taken.filter(F.length("_taken") == len(prefix) + width).distinct().checkpoint()
-    n_new, space = pending.count(), 16 ** width
+    rows = new.select(key, content_hash(new, cols).alias("_h")).checkpoint()
+    first = rows.groupBy("_h").agg(F.min(key).alias("_first"))
+    again = F.sha2(F.concat_ws(":", "_h", F.col(key).cast("string")), 256)
+    rows = rows.join(first, "_h").select(
+        key, F.when(F.col(key) == F.col("_first"), F.col("_h")).otherwise(again).alias("_h"))
+
+    def place(digits: Column) -> list[Column]:
+        return [F.substring(digits, 1, outer).alias("part"),
+                F.conv(F.substring(digits, outer + 1, inner), 16, 10).cast("int").alias("slot")]
+
+    taken = F.upper(F.col(taken_ids.columns[0]))
     pattern = f"^{re.escape(prefix.upper())}[0-9A-F]{{{width}}}$"
-    n_taken = taken.filter(F.col("_taken").rlike(pattern)).count()
-    if n_new > space - n_taken:
-        raise ValueError(f"{n_new} rows need ids but only {space - n_taken} of "
-                         f"{prefix}{'X' * width} are free")
-    done = None
-    for attempt in range(max_rounds):
-        if n_new == 0:
+    taken = (taken_ids.filter(taken.rlike(pattern))
+             .select(*place(F.substring(taken, len(prefix) + 1, width))))
+    done = []
+    for ask in (F.col("_h"), F.sha2(F.concat("_h", F.lit(":elsewhere")), 256)):
+        dealt = _deal(rows.select(key, "_h", *place(F.upper(ask))), taken, key, inner).checkpoint()
+        done.append(dealt.filter("slot is not null"))
+        rows = dealt.filter("slot is null").select("part", key, "_h")
+        if rows.isEmpty():
             break
-        cand = pending.withColumn("_id", _candidate("_h", attempt, prefix, width))
-        free = keys_not_in(cand, taken.withColumnRenamed("_taken", "_id"), ["_id"])
-        best = free.groupBy(F.col("_id").alias("_bid")).agg(
-            F.min(F.struct("_h", key)).alias("_win"))
-        won = free.join(best, (F.col("_id") == F.col("_bid"))
-                        & (F.col("_h") == F.col("_win._h")) & (F.col(key) == F.col(f"_win.{key}")),
-                        "left_semi").select(key, "_h", "_id").checkpoint()
-        done = won if done is None else done.unionByName(won)
-        taken = taken.unionByName(won.select(F.col("_id").alias("_taken")))
-        pending = pending.join(won.select(key), key, "left_anti").checkpoint()
-        n_new = pending.count()
-    if n_new:
-        rest = _least_free(pending, taken, key, n_new, prefix, width)
-        done = rest if done is None else done.unionByName(rest)
-    if done is None:
-        return new.select(key, F.lit(None).cast("string").alias("property_id")).limit(0)
-    return done.select(key, F.col("_id").alias("property_id"))
-
-
-def submission_statuses(subs: DataFrame, listings: DataFrame,
-                        order: list[str] = ("submitted_at", "submission_id"),
-                        prior: DataFrame | None = None) -> DataFrame:
+        taken = taken.unionByName(done[-1].select("part", "slot"))
+    else:
+        n_left, n_free = rows.count(), 16 ** width - taken.distinct().count()
+        if n_left > n_free:
+            raise ValueError(f"{n_left} rows still need ids but only {n_free} of "
+                             f"{prefix}{'X' * width} are free")
+        done.append(_least_free(rows, taken, key, outer, inner).checkpoint())
+    digits = F.concat("part", F.lpad(F.hex("slot"), inner, "0"))
+    return reduce(DataFrame.unionByName, done).select(
+        key, F.concat(F.lit(prefix), digits).alias("property_id"))
+
+
+def submission_statuses(subs: DataFrame, known: DataFrame,
+                        order: list[str] = ("submitted_at", "submission_id")) -> DataFrame:
     """Status and reasons of each distinct submission before ids are given.
 
+    ``known`` holds the identities of listings and accepted submissions. A submission is
     'invalid' when a form rule fails (reasons = failed rules); else
     'duplicate' when a listing or an earlier valid submission has the same
     identity (reasons ['stored'] or ['repeat']); else 'accepted'.
@@ -275,7 +304,7 @@ def submission_statuses(subs: DataFrame, listings: DataFrame,
     from estately.operators.validate import submission_rules, violations
     checked = subs.withColumn("_violations", violations(submission_rules()))
     valid = checked.filter(F.size("_violations") == 0)
-    dup = find_duplicates(valid, listings, list(order), prior).select(
+    dup = find_known(valid, known, list(order)).select(
         "submission_id", F.col("status").alias("_dup"))
     j = checked.select("submission_id", "_violations").join(dup, "submission_id", "left")
     status = (F.when(F.size("_violations") > 0, "invalid")

@@ -7,7 +7,9 @@ written) or copied in as batch -1. Rows appended from submissions
 keep their ``submission_id`` and ``submitted_at``. Batch ``n`` is decided
 against batches below ``n`` only, and a second run of it takes the place of
 the first (rows, statuses, rejects), so a batch run twice, after a failure or
-a stream restart, appends once. ``<root>/_last`` names the last finished batch, and
+a stream restart, appends once. Two small tables beside the rows spare a batch from reading all
+of them: ``<root>/identities``, in folders by a hash of the identity, of which a batch reads
+those that its submissions fall into, and ``<root>/ids-<width>``, the ids of that form in use. ``<root>/_last`` names the last finished batch, and
 ``next_batch`` the number for new submissions: an unfinished batch is repeated
 under its own number. The store assumes one writer at a time.
 """
@@ -94,6 +96,55 @@ def read_rejects(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     return VT.read_batches(spark, _dir(root, "rejects"), T.StructType(fields)).drop("batch")
 
 
+#: Stored identities in one folder, about, and the most folders.
+BUCKET_ROWS = 100_000
+MAX_BUCKETS = 4096
+_IDENTITIES = T.StructType([
+    T.StructField("identity", T.StringType()), T.StructField("property_id", T.StringType()),
+    T.StructField("submission_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
+_IDS = T.StructType([T.StructField("property_id", T.StringType())])
+
+
+def _write_identities(spark: SparkSession, root: str, rows: DataFrame, batch: int, buckets: int) -> None:
+    """Add the identities of one batch of store rows, each once, in a file for each folder."""
+    known = (I.identities(rows, F.col("submission_id")).groupBy("identity")
+             .agg(F.min("property_id").alias("property_id"), F.min("submission_id").alias("submission_id"))
+             .withColumn("bucket", F.pmod(F.xxhash64("identity"), F.lit(buckets)).cast("int")))
+    VT.write_batch(known.repartition("bucket"), _dir(root, "identities"), batch, partition_by="bucket")
+
+
+def _buckets(spark: SparkSession, root: str) -> int:
+    """The number of folders of identities; the first call writes those of the initial rows."""
+    known = VT.read_text(spark, _dir(root, "_buckets"))
+    if known is None:
+        initial = read_store(spark, root, before_batch=INITIAL_BATCH + 1)
+        known = min(MAX_BUCKETS, 16 + initial.count() // BUCKET_ROWS)
+        _write_identities(spark, root, initial, INITIAL_BATCH, known)
+        VT.write_text(spark, _dir(root, "_buckets"), str(known))
+    return int(known)
+
+
+def known_identities(spark: SparkSession, subs: DataFrame, root: str, before_batch: int) -> DataFrame:
+    """Stored identities in the folders that those of ``subs`` fall into."""
+    bucket = F.pmod(F.xxhash64("identity"), F.lit(_buckets(spark, root))).cast("int")
+    hit = I.identities(subs.withColumn("property_id", F.lit(None))).select(bucket.alias("b")).distinct()
+    hit = [row.b for row in hit.collect()]
+    known = VT.read_batches(spark, _dir(root, "identities"), _IDENTITIES, before_batch)
+    return known.filter(F.col("bucket").isin(hit)).drop("bucket", "batch")
+
+
+def _ids_in_use(spark: SparkSession, root: str, width: int, before_batch: int) -> DataFrame:
+    """Ids of the form that ``assign_ids`` gives, upper-cased; the first call collects them."""
+    table, marker = _dir(root, f"ids-{width}"), _dir(root, f"_ids-{width}")
+    if VT.read_text(spark, marker) is None:
+        used = F.upper("property_id")
+        initial = read_store(spark, root, before_batch=before_batch).select(used.alias("property_id"))
+        VT.write_batch(initial.filter(F.length("property_id") == len(S.PROPERTY_ID_PREFIX) + width)
+                       .distinct(), table, INITIAL_BATCH)
+        VT.write_text(spark, marker, "complete")
+    return VT.read_batches(spark, table, _IDS, before_batch).drop("batch")
+
+
 def ingest_batch(spark: SparkSession, subs: DataFrame, root: str, batch: int,
                  order: list[str] = ("submitted_at", "submission_id"),
                  id_width: int = 6) -> DataFrame:
@@ -102,18 +153,18 @@ def ingest_batch(spark: SparkSession, subs: DataFrame, root: str, batch: int,
     Returns ``submission_id, status, reasons, property_id`` read back from the
     batch's stored status partition.
     """
-    store = read_store(spark, root, before_batch=batch)
-    base = store.filter(F.col("submission_id").isNull())
-    prior = store.filter(F.col("submission_id").isNotNull())
-    statuses = I.submission_statuses(subs, base, list(order), prior)
+    statuses = I.submission_statuses(subs, known_identities(spark, subs, root, batch), list(order))
     statuses = VT.write_batch(statuses, _dir(root, "decided"), batch)
     accepted = subs.join(statuses.filter(F.col("status") == "accepted")
                          .select("submission_id"), "submission_id", "left_semi")
     conformed = I.conform_submissions(accepted).drop("property_id")
     content = [c for c in S.LISTING_COLUMNS if c != "property_id"]
-    ids = I.assign_ids(conformed, store.select("property_id"), content_cols=content, width=id_width)
+    ids = I.assign_ids(conformed, _ids_in_use(spark, root, id_width, batch), content_cols=content,
+                       width=id_width)
     rows = conformed.join(ids, "submission_id", "inner")
-    VT.write_batch(rows.select(*STORE_COLUMNS), _dir(root, "rows"), batch)
+    rows = VT.write_batch(rows.select(*STORE_COLUMNS), _dir(root, "rows"), batch)
+    _write_identities(spark, root, rows, batch, _buckets(spark, root))
+    VT.write_batch(ids.select("property_id"), _dir(root, f"ids-{id_width}"), batch)
     out = statuses.join(ids, "submission_id", "left").select(
         "submission_id", "status", "reasons", "property_id")
     out = VT.write_batch(out, _dir(root, "status"), batch)

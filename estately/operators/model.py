@@ -24,6 +24,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as _dt
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
@@ -128,6 +129,20 @@ def block_widths(encoder: PipelineModel) -> list[int]:
     return [len(labels) for labels in encoder.stages[0].labelsArray]
 
 
+def independent(left: np.ndarray, varies: np.ndarray, tol: float = 1e-9) -> list[int]:
+    """Positions of the columns that earlier ones don't determine, from their correlations.
+
+    Each kept column is projected out of all others once, in ``left`` itself, so the time is
+    cubic in the number of columns.
+    """
+    keep: list[int] = []
+    for j in np.flatnonzero(varies).tolist():
+        if left[j, j] > tol:
+            keep.append(j)
+            left -= np.outer(left[:, j], left[j]) / left[j, j]
+    return keep
+
+
 def independent_columns(train_features: DataFrame, col: str = "features",
                         tol: float = 1e-9) -> list[int]:
     """Positions of feature columns not linearly dependent on earlier ones (with intercept).
@@ -137,20 +152,13 @@ def independent_columns(train_features: DataFrame, col: str = "features",
     are taken in order and kept when the share of their variance left after
     projecting on the kept columns exceeds ``tol``; constant columns go.
     This drops each categorical's last (least frequent) level, and any
-    further level or numeric that other columns already determine. Each kept
-    column is projected out of all others once, so the time is cubic in p.
+    further level or numeric that other columns already determine.
     """
-    import numpy as np
     from pyspark.ml.stat import Correlation, Summarizer
 
     left = np.nan_to_num(Correlation.corr(train_features, col).head()[0].toArray())
     variance = train_features.select(Summarizer.variance(F.col(col))).head()[0].toArray()
-    keep: list[int] = []
-    for j in np.flatnonzero(variance > 0).tolist():
-        if left[j, j] > tol:
-            keep.append(j)
-            left -= np.outer(left[:, j], left[j]) / left[j, j]
-    return keep
+    return independent(left, variance > 0, tol)
 
 
 def plausible_rates(sales: DataFrame, factor: int = 10) -> DataFrame:

@@ -20,6 +20,7 @@ from estately import schema as S
 from estately.operators import clean as C
 from estately.operators import listing_store as LS
 from estately.operators import model as M
+from estately.operators import moments as MO
 from estately.operators import validate as V
 from estately.plans import forms
 from estately.plans.common import distinct_by, load
@@ -342,15 +343,35 @@ def reloaded_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrained_after_ingest(spark: SparkSession, data_dir: str, store: str | None = None
                            ) -> DataFrame:
-    """Ingest the submissions, then refit and save the sale model on the grown store."""
+    """Ingest the submissions, then refit and save the sale model on the grown store.
+
+    The refit reads only rows that no earlier run has summed up; the report scores the held-out
+    rows of the whole store.
+    """
     store = store or new_run_dir(spark, "listing-store")
     forms.ingested_submissions(spark, data_dir, store)
-    cleaned = C.clean_listings(LS.read_store(spark, store).select(*S.LISTING_COLUMNS))
-    model, rows = train(cleaned, M.SALE)
+    model = refitted(spark, store, M.SALE)
     M.save_model(model, f"{store}/models/sale-{VT.new_version()}")
-    report = training_report(model, rows, M.SALE)
-    total = M.model_rows(cleaned, M.SALE).count()
-    return report.select(F.lit(total).cast("long").alias("total_rows"), "*")
+    cleaned = C.clean_listings(LS.read_store(spark, store).select(*S.LISTING_COLUMNS))
+    report = training_report(model, split_rows(cleaned, M.SALE), M.SALE)
+    return report.select((F.col("train_rows") + F.col("test_rows")).alias("total_rows"), "*")
+
+
+def refitted(spark: SparkSession, store: str, spec: M.ModelSpec) -> PipelineModel:
+    """The purpose's model for all rows of a listing store, from sums kept beside it.
+
+    ``<store>/moments-<purpose>`` has the sums of the training rows of each batch; those of
+    batches that came since the last refit are added in one pass over their rows.
+    """
+    sums, last = f"{store}/moments-{spec.purpose}", LS.next_batch(spark, store) - 1
+    summed = VT.last_batch(spark, sums)
+    if summed is None or summed < last:
+        rows = LS.read_store(spark, store, with_batch=True).filter(F.col("batch") <= last)
+        if summed is not None:
+            rows = rows.filter(F.col("batch") > summed)
+        train_rows = split_rows(C.clean_listings(rows.select(*S.LISTING_COLUMNS)), spec).filter("is_train")
+        VT.write_batch(MO.moments(train_rows, spec), sums, last)
+    return MO.fit_from_moments(MO.add_up(VT.read_batches(spark, sums, MO.SCHEMA)), spec)
 
 
 def _sale_rows_with_features() -> str:

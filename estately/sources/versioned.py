@@ -68,7 +68,7 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType | None = N
     return reader.load(folder)
 
 
-def write_batch(df: DataFrame, root: str, batch: int) -> DataFrame:
+def write_batch(df: DataFrame, root: str, batch: int, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as batch ``batch`` of the table at ``root``, and read it back.
 
     A batch that is run again, after a failure or a restart, takes the place of its earlier
@@ -77,20 +77,29 @@ def write_batch(df: DataFrame, root: str, batch: int) -> DataFrame:
     """
     spark, attempt = df.sparkSession, new_version()
     folder = f"{root.rstrip('/')}/batch={batch}/attempt={attempt}"
-    df.write.parquet(folder)
+    df.write.parquet(folder, partitionBy=partition_by)
     fs, marker = _fs(spark, f"{root.rstrip('/')}/_batches/{batch}.{attempt}")
     fs.create(marker, False).close()
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def _attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """The last complete attempt of each batch."""
+    fs, d = _fs(spark, f"{root.rstrip('/')}/_batches")
+    names = sorted(s.getPath().getName() for s in fs.listStatus(d)) if fs.exists(d) else []
+    return {int(batch): attempt for batch, attempt in (n.split(".") for n in names)}
+
+
+def last_batch(spark: SparkSession, root: str) -> int | None:
+    """The highest number of a complete batch, or None without any."""
+    return max(_attempts(spark, root), default=None)
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None
                  ) -> DataFrame:
     """Rows of all complete batches, or of those below ``before``, and their ``batch``."""
-    fs, d = _fs(spark, f"{root.rstrip('/')}/_batches")
-    names = sorted(s.getPath().getName() for s in fs.listStatus(d)) if fs.exists(d) else []
-    last = {int(batch): attempt for batch, attempt in (n.split(".") for n in names)}
     folders = [f"{root.rstrip('/')}/batch={batch}/attempt={attempt}"
-               for batch, attempt in last.items() if before is None or batch < before]
+               for batch, attempt in _attempts(spark, root).items() if before is None or batch < before]
     if not folders:
         return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
     df = spark.read.schema(schema).option("basePath", root).parquet(*folders)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime
+import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -139,3 +141,35 @@ def test_append_keeps_both_sides(spark):
     out = I.append_listings(stored, conformed)
     assert out.count() == 3 and out.columns[-2:] == ["submission_id", "submitted_at"]
     assert dict(out.dtypes)["gym"] == "string"
+
+
+def test_ids_when_parts_of_the_id_space_are_full(spark):
+    """Copies of one content, parts without room, and a space that fills to the last id."""
+    rng = random.Random(2)
+    ids = [f"PROP-{k:03X}" for k in range(4096)]
+    full = [i for i in ids if i[5] in "0123456789A"]
+    taken = full + rng.sample(sorted(set(ids) - set(full)), 800)
+    new = spark.createDataFrame([(k, "same" if k % 3 else f"content {k}")
+                                 for k in range(4096 - len(taken))], "submission_id long, x string")
+    df = spark.createDataFrame([(i.lower(),) for i in taken], "property_id string")
+    for n in (20, new.count()):
+        got = [I.assign_ids(new.limit(n).repartition(p), df, width=3).collect() for p in (1, 5)]
+        assert sorted(got[0]) == sorted(got[1]) and len(got[0]) == n
+        given = {r.property_id for r in got[0]}
+        assert len(given) == n and given <= set(ids) - set(taken)
+
+
+def test_a_batch_reads_only_the_folders_of_its_identities(spark, work_dir):
+    ok = {"nearby_hospitals": "1", "pincode": "600020"}
+    LS.create_store(spark, work_dir, listings_df(spark, [
+        listing(property_id=f"PROP-{k:010X}", address=f"{k} Main Road") for k in range(300)]))
+    subs = spark.createDataFrame([sub(1, **ok)], SCHEMA)
+    known = LS.known_identities(spark, subs, work_dir, 0)
+    assert known.count() < 60  # a sixteenth is expected
+    scan = known._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*bucket", scan)
+    LS.ingest_batch(spark, subs, work_dir, 0)
+    again = LS.ingest_batch(spark, spark.createDataFrame([sub(2, **ok), sub(3, **{
+        **ok, "square_feet": 1501, "address": "1 MAIN ROAD ", "owner_email": "O1@example.com"})], SCHEMA),
+        work_dir, 1)
+    assert {r.submission_id: r.reasons for r in again.collect()} == {2: [], 3: ["repeat"]}

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from estately import schema as S
+from estately.operators import clean as C
+from estately.operators import listing_store as LS
 from estately.operators import model as M
+from estately.operators import moments as MO
 from estately.plans import models as PM
+from estately.plans.common import load
 
 
 def _fit(spark, data_dir, spec):
@@ -102,3 +108,32 @@ def test_scoring_stream_equals_batch_valuation(spark, small_dir):
     for k, (purpose, predicted, rounded) in got.items():
         want = sale[k] if purpose == "buy" else rent[k]
         assert abs(predicted - want[0]) < 1e-6 and rounded == want[1]
+
+
+def test_model_from_added_sums_equals_a_full_fit(spark, small_dir):
+    """Two batches, of which the second brings localities that the first doesn't have."""
+    cleaned = C.clean_listings(load(spark, small_dir, "listings"))
+    rows = PM.split_rows(cleaned, M.SALE)
+    train = rows.filter("is_train")
+    late = F.col("locality").isin("omr", "adyar") | (F.hash("property_id") % 3 == 0)
+    assert {r.locality for r in train.filter(late).select("locality").distinct().collect()} >= {"omr", "adyar"}
+    sums = MO.moments(train.filter(~late), M.SALE).unionByName(MO.moments(train.filter(late), M.SALE))
+    model = MO.fit_from_moments(MO.add_up(sums), M.SALE)
+    full = M.fit_model(train, M.SALE)
+    assert model.stages[0].labelsArray == full.stages[0].labelsArray
+    assert model.stages[3].getIndices() == full.stages[3].getIndices()
+    both = M.score(full, rows, M.SALE).select("property_id", F.col("prediction").alias("whole"), "unseen") \
+        .join(M.score(model, rows, M.SALE).select("property_id", "prediction"), "property_id").collect()
+    assert len(both) > 500 and all(r.prediction == pytest.approx(r.whole, rel=1e-6, abs=1e-2) for r in both)
+
+
+def test_a_refit_reads_new_rows_only(spark, small_dir, mid_dir, work_dir, monkeypatch):
+    first = PM.retrained_after_ingest(spark, small_dir, work_dir).first()
+    assert first.train_rows + first.test_rows == first.total_rows > 0
+    read, moments = [], MO.moments
+    monkeypatch.setattr(MO, "moments", lambda rows, spec: (read.append(rows.count()), moments(rows, spec))[1])
+    second = PM.retrained_after_ingest(spark, mid_dir, work_dir).first()
+    assert second.train_rows == first.train_rows + read[0] and 0 < read[0] < first.train_rows
+    store = C.clean_listings(LS.read_store(spark, work_dir).select(*S.LISTING_COLUMNS))
+    full = PM.training_report(*PM.train(store, M.SALE), M.SALE).first()
+    assert second.rmse == pytest.approx(full.rmse, abs=1e-3)

@@ -57,7 +57,7 @@ def test_half_created_account_store_is_not_taken_for_complete(spark, small_dir,
 def test_last_free_id_is_found_and_a_full_space_fails(spark):
     taken = spark.createDataFrame([(f"PROP-{k:02X}",) for k in range(256) if k != 77], "id string")
     new = spark.createDataFrame([(1, "a"), (2, "b")], "submission_id long, x string")
-    got = I.assign_ids(new.limit(1), taken, width=2, max_rounds=2).collect()
+    got = I.assign_ids(new.limit(1), taken, width=2).collect()
     assert [r.property_id for r in got] == ["PROP-4D"]
     with pytest.raises(ValueError):
         I.assign_ids(new, taken, width=2)
