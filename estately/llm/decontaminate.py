@@ -26,6 +26,8 @@ MASKS = ((0, 1, 2, 3, 6, 7), (0, 1, 3, 5, 6, 7))
 SHORT_MASKS = ((0, 1, 2), (0, 1, 3))
 #: Fewest words of a window that ``MASKS`` are enough for.
 LONG_WINDOW = 13
+#: The masks of each length of window: fewest words, most words and masks.
+WINDOWS = ((LONG_WINDOW, 1 << 30, MASKS), (3, LONG_WINDOW - 1, SHORT_MASKS), (2, 2, ((0, 1),)), (1, 1, ((0,),)))
 #: Words of the window that must agree; a shorter item is compared whole.
 MIN_WORDS = 13
 #: Least share of the words of a window that agree.
@@ -34,10 +36,19 @@ MIN_AGREEMENT = 0.8
 MAX_BROADCAST_SEEDS = 1_000_000
 
 
+#: Scripts that don't put spaces between words; there each character counts as a word.
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in (
+    "Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+
+
 def word_hashes(text: Column) -> Column:
-    """Hashes of the words of a text, in lower case and without punctuation; null has none."""
-    bare = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\p{Punct}\x00-\x20]+", " ")
-    return F.transform(F.split(F.trim(bare), " "), lambda w: F.xxhash64(w))
+    """Hashes of the words of a text, in lower case and without punctuation; null has none.
+
+    In scripts without spaces every character is a word.
+    """
+    apart = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), f"([{_UNSPACED}])", " $1 ")
+    bare = F.trim(F.regexp_replace(apart, r"[\p{Punct}\x00-\x20]+", " "))
+    return F.transform(F.filter(F.split(bare, " "), lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
 def _seeds(words: Column, masks) -> Column:
@@ -66,22 +77,25 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     A copy is a window of ``min_words`` words, or a whole shorter item, of which the share
     ``min_agreement`` agrees word by word. ``n_matched`` is the number of agreeing words where
     the item fits the document best. Documents without an id are not reported; rows that
-    repeat an id are reported as one. Items of fewer than three words are too common to be
-    found and are left out, as are null and empty texts.
+    repeat an id are reported as one. No item with a word is left out: one of a single word is
+    found wherever the word occurs. Null and wordless texts hold nothing.
     """
     items = written(
         benchmark.select(F.col(item_id).alias("item_id"), word_hashes(F.col(text)).alias("item"))
-        .where(F.size("item") > SHORT_MASKS[0][-1])
+        .where(F.size("item") > 0)
         .select("item_id", "item", F.xxhash64("item").alias("key")), "items")
-    short = F.least(F.size("item"), F.lit(min_words)) < LONG_WINDOW
-    masks = MASKS if items.where(short).isEmpty() else (*MASKS, *SHORT_MASKS)
-    spans = F.array(*(F.lit(mask[-1] + 1) for mask in masks))
+    window = F.least(F.size("item"), F.lit(min_words))
+    lengths = [row.n for row in items.select(window.alias("n")).distinct().collect()]
+    used = [(least, most, mask) for least, most, group in WINDOWS for mask in group
+            if any(least <= n <= most for n in lengths)] or [(1, 1, (0,))]
+    masks = [mask for *_, mask in used]
+    of_mask = lambda values: F.get(F.array(*map(F.lit, values)), F.col("mask"))
     wanted = written(
         items.select("key", "item", F.posexplode(_seeds(F.col("item"), masks)).alias("p", "seed"))
         .select("key", "seed", (F.col("p") % F.size("item")).alias("at"), F.size("item").alias("n"),
-                short.alias("short"), F.floor(F.col("p") / F.size("item")).cast("int").alias("mask"))
-        .where((F.col("at") + F.get(spans, F.col("mask")) <= F.col("n"))
-               & ((F.col("mask") >= len(MASKS)) == F.col("short")))
+                window.alias("window"), F.floor(F.col("p") / F.size("item")).cast("int").alias("mask"))
+        .where((F.col("at") + of_mask([mask[-1] + 1 for mask in masks]) <= F.col("n"))
+               & F.col("window").between(of_mask([x[0] for x in used]), of_mask([x[1] for x in used])))
         .select("seed", "key", "at", "n").distinct(), "seeds")
     few = wanted.count() <= MAX_BROADCAST_SEEDS
 
@@ -114,9 +128,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
                       text: str = "text") -> DataFrame:
-    """The rows of ``docs`` without a copy of a benchmark passage, columns unchanged."""
-    found = benchmark_overlaps(docs, benchmark, doc_id, text=text)
-    return docs.join(found.select(F.col("doc_id").alias(doc_id)).distinct(), doc_id, "left_anti") \
+    """The rows of ``docs`` without a copy of a benchmark passage, columns unchanged.
+
+    Rows are told apart by id and text, so those without an id or with a repeated one are judged
+    by their own text.
+    """
+    key = "_row"
+    while key in docs.columns:
+        key += "_"
+    keyed = docs.withColumn(key, F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text")))
+    found = benchmark_overlaps(keyed, benchmark, key, text=text)
+    return keyed.join(found.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti") \
         .select(docs.columns)
 
 
