@@ -1,8 +1,9 @@
 """A training corpus from raw documents, in five stages.
 
 Each stage takes what the one before it kept, and is written as Parquet before the next one
-reads it, so a failed run can go on from the last finished stage. The last stage returns the
-place of every document in the written token shards.
+reads it, so a failed run can go on from the last finished stage: call ``run`` again with the
+same ``work`` folder. The last stage returns the place of every document in the written token
+shards.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estately.llm import decontaminate, mixing, near, repetition, tokens
-from estately.llm.tables import written
 from estately.plans.common import load
+from estately.session import new_run_dir
+from estately.sources import versioned
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,9 +50,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table of ``data_dir``."""
+def run(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """All stages over the ``documents`` table of ``data_dir``.
+
+    Stages that are complete in the folder ``work`` are read from there and not run again.
+    """
+    work = work or new_run_dir(spark, "corpus")
     docs = load(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        folder = f"{work}/{name.replace(' ', '-')}"
+        if versioned.current_version(spark, folder) is None:
+            versioned.replace_table(stage(spark, docs, data_dir), folder)
+        docs = versioned.read_current(spark, folder)
     return docs
