@@ -36,9 +36,11 @@ MIN_AGREEMENT = 0.8
 MAX_BROADCAST_SEEDS = 1_000_000
 
 
-#: Scripts that don't put spaces between words; there each character counts as a word.
-_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in (
-    "Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+#: Scripts that don't put spaces between words: Thai and Lao, Burmese, Khmer, Japanese kana, and
+#: Chinese characters with their extensions. The first range passes over other texts quickly.
+_UNSPACED = (r"(?=[\x{E00}-\x{3FFFF}])"
+             r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+             r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]")
 
 
 def word_hashes(text: Column) -> Column:
@@ -46,9 +48,10 @@ def word_hashes(text: Column) -> Column:
 
     In scripts without spaces every character is a word.
     """
-    apart = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), f"([{_UNSPACED}])", " $1 ")
+    # each step is used once: Spark would work out a shared one again for every use
+    apart = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _UNSPACED, " $0 ")
     bare = F.trim(F.regexp_replace(apart, r"[\p{Punct}\x00-\x20]+", " "))
-    return F.transform(F.filter(F.split(bare, " "), lambda w: w != ""), lambda w: F.xxhash64(w))
+    return F.transform(F.array_remove(F.split(bare, " "), ""), lambda w: F.xxhash64(w))
 
 
 def _seeds(words: Column, masks) -> Column:
