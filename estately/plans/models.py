@@ -25,7 +25,7 @@ from estately.operators import validate as V
 from estately.plans import forms
 from estately.plans.common import distinct_by, load
 from estately.plans.listings import CLEANED_LISTINGS_SQL
-from estately.session import new_run_dir
+from estately.session import new_run_dir, storage_root
 from estately.sources import versioned as VT
 from estately.sources.tables import from_records
 
@@ -272,9 +272,21 @@ def kept_model(spark: SparkSession, models: str, name: str, fit: Callable[[], Pi
 
 def stored_model(spark: SparkSession, data_dir: str, spec: M.ModelSpec,
                  models: str | None = None) -> PipelineModel:
-    """The purpose's model, kept in the folder ``models``; without one it is fitted each time."""
-    fit = lambda: train(_cleaned(spark, data_dir), spec)[0]
-    return fit() if models is None else kept_model(spark, models, spec.purpose, fit)
+    """The purpose's model from the folder ``models``, fitted and saved there if it is missing.
+
+    Without a folder, models are kept under the session's storage root for each state of the
+    listings, so they are fitted again only when a listing file was added or changed.
+    """
+    if models is None:
+        models = f"{storage_root(spark)}/models/{_data_key(load(spark, data_dir, 'listings'))}"
+    return kept_model(spark, models, spec.purpose, lambda: train(_cleaned(spark, data_dir), spec)[0])
+
+
+def _data_key(df: DataFrame) -> str:
+    """A short name for the files of a table, with their sizes and times of change."""
+    file = F.xxhash64(*[F.col(f"_metadata.file_{c}") for c in ("path", "size", "modification_time")])
+    total = df.select(file.alias("file")).distinct().agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]
+    return f"listings{total or 0}"
 
 
 def sale_request_values(spark: SparkSession, data_dir: str, models: str | None = None

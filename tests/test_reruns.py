@@ -77,6 +77,14 @@ def test_second_valuation_uses_the_stored_model(spark, small_dir, work_dir, monk
     assert rows(models.sale_request_values(spark, small_dir, work_dir).collect()) == first
 
 
+def test_valuations_without_a_folder_fit_once_for_the_same_listings(spark, small_dir, mid_dir, monkeypatch):
+    first = rows(models.rent_request_values(spark, small_dir).collect())
+    monkeypatch.setattr(models, "train", None)
+    assert rows(models.rent_request_values(spark, small_dir).collect()) == first
+    with pytest.raises(TypeError):  # other listings need a model of their own
+        models.rent_request_values(spark, mid_dir)
+
+
 def test_stale_date_itself_is_not_stale(spark, small_dir):
     dates = [r.availability_date for r in market.stale_availability(spark, small_dir).collect()]
     assert dates and max(dates).isoformat() < "2024-10-01"
