@@ -16,6 +16,8 @@ under its own number. The store assumes one writer at a time.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,6 +72,60 @@ def read_store(spark: SparkSession, root: str, before_batch: int | None = None,
     return df if with_batch else df.drop("batch")
 
 
+FIRST_DAY = datetime.date(1970, 1, 1)
+
+
+def day_of(batch: int) -> datetime.date | None:
+    """The day of a version of a store with one batch a day, numbered from ``FIRST_DAY``.
+
+    The version that holds only the listings the store started from has none.
+    """
+    return None if batch == INITIAL_BATCH else FIRST_DAY + datetime.timedelta(batch)
+
+
+def append_days(rows: DataFrame, root: str) -> None:
+    """Append store rows as one batch for each UTC day of ``submitted_at``.
+
+    Rows from before ``FIRST_DAY`` or without a time go into the batch of that day.
+    """
+    day = F.greatest(F.lit(0), F.floor(F.unix_timestamp("submitted_at") / 86400)).cast("long")
+    VT.write_batches(rows.select(*STORE_COLUMNS, day.alias("batch")), _dir(root, "rows"))
+
+
+def compact(spark: SparkSession, root: str, keep: int = 30) -> None:
+    """Merge the small batches of the store's rows and expire all but the newest ``keep`` versions."""
+    VT.merge_batches(spark, _dir(root, "rows"), STORE_SCHEMA, keep)
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """The store's readable versions: the listings it started from, then one for each batch."""
+    return VT.versions(spark, _dir(root, "rows"), INITIAL_BATCH)
+
+
+def version_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and summed asking rates of every readable version of a store with one batch a day.
+
+    The store is read once: each batch is summed up, and its sums count for all later versions.
+    """
+    kept = versions(spark, root)
+    known = spark.createDataFrame([(v, day_of(v)) for v in kept], "version long, version_date date")
+    later = F.filter(F.array(*map(F.lit, kept)).cast("array<long>"), lambda v: v >= F.col("batch"))
+    totals = (read_store(spark, root, with_batch=True).groupBy("batch")
+              .agg(F.count("*").alias("rows"), F.sum("owner_price_per_sqft").alias("price"))
+              .select(F.explode(later).alias("version"), "rows", "price")
+              .groupBy("version").agg(F.sum("rows").alias("rows"), F.sum("price").alias("price")))
+    return known.join(totals, "version", "left").select(
+        "version_date", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        F.col("price").cast("long").alias("price_sum"))
+
+
+def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
+    """The store as it was after batch ``version``; an expired version raises ``LookupError``."""
+    if version not in versions(spark, root):
+        raise LookupError(f"version {version} of {root} has expired or never was")
+    return read_store(spark, root, before_batch=version + 1)
+
+
 def row_files(root: str) -> str:
     """A pattern of the folders that appended rows land in, for reading them as a stream.
 

@@ -317,6 +317,20 @@ def ingested_submissions(spark: SparkSession, data_dir: str, store: str | None =
                            LS.next_batch(spark, store))
 
 
+def compacted_listing_store(spark: SparkSession, data_dir: str, keep: int = 30) -> DataFrame:
+    """Totals of the versions of a listing store that are left after its daily batches are merged.
+
+    The accepted submissions are appended day by day, so the store has a version for each day.
+    """
+    accepted = seeded_listing_store(spark, data_dir)
+    LS.ingest_batch(spark, _submissions(spark, data_dir), accepted, LS.next_batch(spark, accepted))
+    rows = LS.read_store(spark, accepted, with_batch=True).filter(F.col("batch") > LS.INITIAL_BATCH)
+    store = seeded_listing_store(spark, data_dir)
+    LS.append_days(rows, store)
+    LS.compact(spark, store, keep)
+    return LS.version_totals(spark, store)
+
+
 def listing_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Cleaned, conformed listings as a Parquet table partitioned by purpose, read back."""
     listings = load(spark, data_dir, "listings")

@@ -9,10 +9,13 @@ them.
 
 from __future__ import annotations
 
+import json
+import math
 import time
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -95,15 +98,126 @@ def last_batch(spark: SparkSession, root: str) -> int | None:
     return max(_attempts(spark, root), default=None)
 
 
+def write_batches(df: DataFrame, root: str) -> None:
+    """Write a backlog: the rows of each number in the column ``batch`` as that batch, in one job."""
+    spark, attempt = df.sparkSession, new_version()
+    numbers = [row.batch for row in df.select("batch").distinct().orderBy("batch").collect()]
+    (df.withColumn("attempt", F.lit(attempt)).repartition("batch", F.pmod(F.xxhash64(*df.columns), F.lit(4)))
+     .write.mode("append").partitionBy("batch", "attempt").parquet(root))
+    for number in numbers:
+        fs, marker = _fs(spark, f"{root.rstrip('/')}/_batches/{number}.{attempt}")
+        fs.create(marker, False).close()
+
+
+def _merged(spark: SparkSession, root: str) -> dict:
+    """What the last merge left: its parts by rising batches, the newest attempt that they
+    hold, and the oldest batch that is still a version."""
+    folder = current_version(spark, f"{root.rstrip('/')}/_merges")
+    text = folder and read_text(spark, f"{folder}/parts.json")
+    return json.loads(text) if text else {"parts": [], "newest": "", "oldest": None}
+
+
+def _read_parts(spark: SparkSession, root: str, schema: T.StructType, parts: list[dict],
+                single: dict[int, str]) -> DataFrame:
+    """Rows and ``batch`` of merged parts and of single batches, which replace those in parts."""
+    full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    df = None
+    if parts:
+        df = spark.read.schema(full).parquet(*(f"{root.rstrip('/')}/{p['folder']}" for p in parts))
+        again = [b for b in single if b <= parts[-1]["last"]]
+        df = df.filter(~F.col("batch").isin(again)) if again else df
+    if single:
+        folders = [f"{root.rstrip('/')}/batch={b}/attempt={a}" for b, a in single.items()]
+        rows = spark.read.schema(schema).option("basePath", root).parquet(*folders)
+        rows = rows.select(*schema.names, rows.batch.cast("long").alias("batch"))
+        df = rows if df is None else df.unionByName(rows)
+    return spark.createDataFrame([], full) if df is None else df
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None
                  ) -> DataFrame:
     """Rows of all complete batches, or of those below ``before``, and their ``batch``."""
-    folders = [f"{root.rstrip('/')}/batch={batch}/attempt={attempt}"
-               for batch, attempt in _attempts(spark, root).items() if before is None or batch < before]
-    if not folders:
-        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
-    df = spark.read.schema(schema).option("basePath", root).parquet(*folders)
-    return df.select(*schema.names, df.batch.cast("long").alias("batch"))
+    merged = _merged(spark, root)
+    single = {b: a for b, a in _attempts(spark, root).items()
+              if a > merged["newest"] and (before is None or b < before)}
+    parts = [p for p in merged["parts"] if before is None or p["first"] < before]
+    df = _read_parts(spark, root, schema, parts, single)
+    return df if before is None or not parts else df.filter(F.col("batch") < before)
+
+
+#: Bytes of a merged file, about.
+FILE_BYTES = 256 << 20
+
+
+def merge_batches(spark: SparkSession, root: str, schema: T.StructType, keep: int | None = None,
+                  file_bytes: int = FILE_BYTES) -> None:
+    """Merge small batches of the table at ``root`` into few files and expire old versions.
+
+    Merged rows keep their batch number, so any version that is kept can be read from the same
+    files. A merge takes the batches written since the last one and those older parts that are
+    at most twice as large as what is merged so far: the number of parts grows with the
+    logarithm of the table's size, and so does how often a row is written again. With ``keep``,
+    versions before the newest ``keep`` batches expire.
+
+    The result is published by one marker at the end. A merge that breaks off changes nothing,
+    and readers that began earlier go on with the files they know, as none is deleted.
+    ``replaced_folders`` lists those that a later clean-up of the storage may remove.
+    """
+    root = root.rstrip("/")
+    merged, attempts = _merged(spark, root), _attempts(spark, root)
+    single = {b: a for b, a in attempts.items() if a > merged["newest"]}
+    expired = [merged["oldest"]] if merged["oldest"] is not None else []
+    oldest = max(expired + (sorted(attempts)[-keep:-keep + 1 or None] if keep else []), default=None)
+    parts = list(merged["parts"])
+    if single:
+        size = sum(_bytes(spark, f"{root}/batch={b}/attempt={a}") for b, a in single.items())
+        taken = []
+        while parts and (parts[-1]["last"] >= min(single) or parts[-1]["bytes"] <= 2 * size):
+            taken.insert(0, parts.pop())
+            size += taken[0]["bytes"]
+        folder = f"merged/{new_version()}"
+        (_read_parts(spark, root, schema, taken, single).coalesce(max(1, math.ceil(size / file_bytes)))
+         .write.parquet(f"{root}/{folder}"))
+        numbers = [*single, *(p[end] for p in taken for end in ("first", "last"))]
+        parts.append({"folder": folder, "first": min(numbers), "last": max(numbers),
+                      "bytes": _bytes(spark, f"{root}/{folder}")})
+    new = {"parts": parts, "newest": max([merged["newest"], *single.values()]), "oldest": oldest}
+    if new != merged:
+        write_version(spark, f"{root}/_merges",
+                      lambda folder: write_text(spark, f"{folder}/parts.json", json.dumps(new)))
+
+
+def _bytes(spark: SparkSession, folder: str) -> int:
+    fs, p = _fs(spark, folder)
+    return fs.getContentSummary(p).getLength()
+
+
+def versions(spark: SparkSession, root: str, initial: int | None = None) -> list[int]:
+    """The batches up to which the table can be read, without those that a merge has expired.
+
+    ``initial`` numbers a version from before all batches.
+    """
+    oldest = _merged(spark, root)["oldest"]
+    known = {*_attempts(spark, root), *([] if initial is None else [initial])}
+    return [b for b in sorted(known) if oldest is None or b >= oldest]
+
+
+def replaced_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders that no new reader of the table opens: merged batches, old parts and attempts.
+
+    They may be removed once all readers that began before the last merge are done.
+    """
+    root = root.rstrip("/")
+    merged = _merged(spark, root)
+    used = {p["folder"] for p in merged["parts"]} | {
+        f"batch={b}/attempt={a}" for b, a in _attempts(spark, root).items() if a > merged["newest"]}
+    out = []
+    for pattern in ("merged/*", "batch=*/attempt=*"):
+        fs, p = _fs(spark, f"{root}/{pattern}")
+        for status in fs.globStatus(p) or []:
+            folder = "/".join(status.getPath().toString().split("/")[-pattern.count("/") - 1:])
+            out += [folder] if folder not in used else []
+    return sorted(out)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -79,3 +79,85 @@ def test_a_missing_account_file_is_created_by_the_merge_only(spark, small_dir, w
     merged = accounts.merged_accounts(spark, folder)
     assert {r.role for r in merged.select("role").distinct().collect()} == {"customer"}
     assert spark.read.parquet(f"{folder}/owner_accounts.parquet").columns == S.ACCOUNT_SCHEMA.names
+
+
+def test_merged_batches_keep_every_version(spark, work_dir):
+    root, schema = f"{work_dir}/t", T.StructType().add("a", "long")
+    expected = {}
+
+    def write(batch, *values):
+        VT.write_batch(spark.createDataFrame([(v,) for v in values], schema), root, batch)
+        expected[batch] = list(values)
+
+    def check():
+        for v in VT.versions(spark, root):
+            got = VT.read_batches(spark, root, schema, before=v + 1).collect()
+            assert sorted((r.batch, r.a) for r in got) == sorted(
+                (b, x) for b, values in expected.items() if b <= v for x in values)
+
+    for batch in range(12):
+        write(batch, batch, batch, 100 + batch)
+    reader = VT.read_batches(spark, root, schema)
+    VT.merge_batches(spark, root, schema, keep=5)
+    assert VT.versions(spark, root) == [7, 8, 9, 10, 11]
+    assert len(VT.read_batches(spark, root, schema).inputFiles()) == 1
+    check()
+    assert reader.count() == 36  # began before the merge
+    VT.merge_batches(spark, root, schema, keep=5)
+    assert len(glob.glob(f"{root}/_merges/_versions/*")) == 1  # nothing new, nothing written
+    write(3, 7, 8)  # a batch that is run again after it was merged
+    write(12, 1)
+    check()
+    VT.merge_batches(spark, root, schema, keep=5)
+    check()
+    assert VT.versions(spark, root) == [8, 9, 10, 11, 12]
+    used = {os.path.relpath(os.path.dirname(f.removeprefix("file://")), root)
+            for f in VT.read_batches(spark, root, schema).inputFiles()}
+    left = VT.replaced_folders(spark, root)
+    assert len(left) == 15 and not used & set(left)
+
+
+def test_large_parts_are_not_merged_again(spark, work_dir):
+    root, schema = f"{work_dir}/t", T.StructType().add("a", "long")
+    VT.write_batch(spark.range(200_000).toDF("a"), root, 0)
+    VT.merge_batches(spark, root, schema)
+    for batch in range(1, 9):
+        VT.write_batch(spark.range(10).toDF("a"), root, batch)
+        VT.merge_batches(spark, root, schema)
+    files = VT.read_batches(spark, root, schema).inputFiles()
+    assert len(files) == 2 and VT.read_batches(spark, root, schema).count() == 200_080
+
+
+def test_a_merge_that_breaks_off_changes_nothing(spark, work_dir, monkeypatch):
+    root, schema = f"{work_dir}/t", T.StructType().add("a", "long")
+    for batch in range(3):
+        VT.write_batch(spark.range(batch + 1).toDF("a"), root, batch)
+
+    def broken(*args):
+        raise OSError("broken off")
+
+    with monkeypatch.context() as m:
+        m.setattr(VT, "write_version", broken)
+        with pytest.raises(OSError):
+            VT.merge_batches(spark, root, schema, keep=1)
+    assert VT.versions(spark, root) == [0, 1, 2] and VT.read_batches(spark, root, schema).count() == 6
+    VT.merge_batches(spark, root, schema, keep=1)
+    assert VT.versions(spark, root) == [2] and VT.read_batches(spark, root, schema).count() == 6
+
+
+@pytest.mark.parametrize("keep", [30, 10_000])
+def test_totals_of_kept_store_versions(spark, small_dir, keep):
+    got = {r.version_date: (r.rows, r.price_sum)
+           for r in forms.compacted_listing_store(spark, small_dir, keep).collect()}
+    listings = load(spark, small_dir, "listings").collect()
+    price = lambda column, found: sum(r[column] or 0 for r in found)
+    subs = {r.submission_id: r for r in load(spark, small_dir, "submissions").collect()}
+    accepted = [subs[r.submission_id] for r in forms.ingested_submissions(spark, small_dir)
+                .filter("status = 'accepted'").collect()]
+    conformed = {r.submission_id: r for r in forms.conformed_submissions(spark, small_dir).collect()}
+    days = sorted({r.submitted_at.date() for r in accepted})
+    want = {None: (len(listings), price("owner_price_per_sqft", listings))}
+    for day in days:
+        then = [conformed[r.submission_id] for r in accepted if r.submitted_at.date() <= day]
+        want[day] = (len(listings) + len(then), want[None][1] + price("owner_price_per_sqft", then))
+    assert got == dict(list(want.items())[-keep:])
