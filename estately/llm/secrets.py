@@ -74,9 +74,11 @@ def _spans(text: Column, rule: Rule) -> Column:
 def scan(docs: DataFrame, ledger: str, doc_id: str = "doc_id", text: str = "text",
          rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with a column ``blob``, the digest of ``text``, after bringing the ledger
-    table at path ``ledger`` up to date for them. A null text is an empty one.
+    table at path ``ledger`` up to date for them. A null text is an empty one, and a column
+    that is already named ``blob`` is replaced.
 
-    Of several rows with one text, that with the least ``doc_id`` is scanned.
+    Of several rows with one text, that with the least ``doc_id`` is scanned; rows equal in both
+    are scanned each, and their spans count once.
     """
     spark = docs.sparkSession
     texts = F.coalesce(F.col(text), F.lit(""))
@@ -102,7 +104,7 @@ def scan(docs: DataFrame, ledger: str, doc_id: str = "doc_id", text: str = "text
 
 def findings(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` from ``scan`` with ``found``: an array of (start, place of the rule, kind, end)
-    in that order, empty for clean texts."""
+    in that order, empty for clean texts. A column that is already named ``found`` is replaced."""
     known = read_or_empty(docs.sparkSession, ledger, LEDGER)
     current = F.create_map(*(x for k, r in enumerate(rules) for x in
                              (F.lit(f"{r.kind}:{r.version}"), F.lit(k))))
@@ -112,7 +114,7 @@ def findings(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> D
              .groupBy("blob").agg(F.array_sort(F.collect_set(
                  F.struct("s.start", "place", "kind", "s.end"))).alias("found")))
     none = F.array().cast("array<struct<start: int, place: int, kind: string, end: int>>")
-    return docs.join(spans, "blob", "left").withColumn("found", F.coalesce("found", none))
+    return docs.drop("found").join(spans, "blob", "left").withColumn("found", F.coalesce("found", none))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
