@@ -119,7 +119,7 @@ def _pull(groups: DataFrame, parent: Column) -> float:
 def add_evidence(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
     """``docs`` with ``evidence``: the chance that ``text`` is good by its make-up alone.
 
-    A null text is judged as an empty one.
+    A null text is judged as an empty one. A column already named ``evidence`` is replaced.
     """
     ship_package(docs.sparkSession)
 
@@ -135,7 +135,7 @@ def add_posteriors(docs: DataFrame, host: str, path: str) -> DataFrame:
     stand, and ``score``, which combines the section with the document's own ``evidence``.
 
     ``host`` names the column of the site, ``path`` that of the section; null is a value of its
-    own in both. Groups are summed up before they are shuffled, so a site that holds most rows
+    own in both. Columns that already have one of the new names are replaced. Groups are summed up before they are shuffled, so a site that holds most rows
     costs no more than others. ``docs`` is written once in between; leave out texts that are no
     longer needed.
     """
@@ -154,9 +154,11 @@ def add_posteriors(docs: DataFrame, host: str, path: str) -> DataFrame:
     sections = sections.select(F.col("h").alias("section_h"), F.col("p").alias("section_p"), "site",
                                ((F.col("good") + pull * F.col("site")) / (F.col("n") + pull)).alias("section"))
     score = _log_odds(F.col("evidence")) + _log_odds(F.col("section")) - _log_odds(base)
+    row = (F.col("row").withField("site", F.col("site")).withField("section", F.col("section"))
+           .withField("score", 1 / (1 + F.exp(-score))))
     return (rows.join(sections, F.col("h").eqNullSafe(F.col("section_h"))
                       & F.col("p").eqNullSafe(F.col("section_p")))
-            .select("row.*", "site", "section", (1 / (1 + F.exp(-score))).alias("score")))
+            .select(row.alias("row")).select("row.*"))
 
 
 def document_site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
