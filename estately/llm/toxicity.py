@@ -27,6 +27,8 @@ STEM = 5
 #: Most labelled documents that a model is fitted on.
 MAX_SAMPLE = 20_000
 FACTORS = 4
+#: Parts of the labelled documents that are scored in turn by a machine fitted on the others.
+FOLDS = 3
 THRESHOLD = 0.7
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -139,6 +141,33 @@ def fit(term: np.ndarray, bounds: np.ndarray, label: np.ndarray, least_texts: in
     return Machine(place, model.bias, model.weight[active], model.vectors[:, active])
 
 
+def calibrated(term: np.ndarray, bounds: np.ndarray, label: np.ndarray, folds: int = FOLDS,
+               ridge: float = 1.0) -> Machine:
+    """A fitted machine whose scores are the shares of label 1 that they say.
+
+    What keeps a machine from learning chance terms also keeps its scores low. How low is seen on
+    labelled texts that it was not fitted on: their log odds are scaled and shifted to fit the
+    labels. ``ridge`` pulls towards no change, which is what remains without labels.
+    """
+    fold = np.random.default_rng(5).integers(folds, size=len(label))
+    odds = np.zeros(len(label))
+    for part in range(folds):
+        inside = np.repeat(fold == part, np.diff(bounds))
+        sizes, own = np.diff(bounds), fold == part
+        machine = fit(term[~inside], np.append(0, np.cumsum(sizes[~own])), label[~own])
+        score = machine.scores(term[inside], np.append(0, np.cumsum(sizes[own])))
+        odds[own] = np.log(score / (1 - score))
+    table, change = np.column_stack([odds, np.ones(len(odds))]), np.array([1.0, 0.0])
+    for _ in range(25):
+        p = _sigmoid(table @ change)
+        slope = table.T @ (p - label) + ridge * (change - [1, 0])
+        change = change - np.linalg.solve((table.T * (p * (1 - p))) @ table + ridge * np.eye(2), slope)
+    scale, shift = max(change[0], 0.0), change[1]
+    model = fit(term, bounds, label)
+    return Machine(model.place, scale * model.bias + shift, scale * model.weight,
+                   np.sqrt(scale) * model.vectors)
+
+
 def _packed_terms(texts: pa.Array) -> pa.Array:
     out = []
     for chunk in flat.chunks(texts):
@@ -162,7 +191,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
             .select(doc_id, "y", packed("t").alias("terms")).toArrow().sort_by(doc_id))
     values = [np.frombuffer(x, "<i4") for x in rows["terms"].to_pylist()]
     bounds = np.cumsum([0, *map(len, values)])
-    return fit(np.concatenate([np.zeros(0, "<i4"), *values]), bounds, rows["y"].to_numpy())
+    return calibrated(np.concatenate([np.zeros(0, "<i4"), *values]), bounds, rows["y"].to_numpy())
 
 
 def add_score(docs: DataFrame, model: Machine, text: str = "text", into: str = "score") -> DataFrame:
