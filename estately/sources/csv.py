@@ -2,8 +2,8 @@
 
 Values keep their leading and trailing spaces, quoted fields may hold commas,
 quotes and newlines, NULL is an empty unquoted field and '' a quoted empty
-string. Multi-line records make a file unsplittable, so an export writes one
-part per partition and an import reads each file in its own task.
+string. Multi-line records make a file unsplittable, so an export writes parts
+of a bounded number of records, and an import reads each of them in one task.
 """
 
 from __future__ import annotations
@@ -19,16 +19,20 @@ CORRUPT_COLUMN = "_corrupt_record"
 # back into '' in string columns.
 _EMPTY_MARK = "\ue000\ue001"
 
+#: Most records of an exported part, which one task reads as a whole.
+PART_RECORDS = 200_000
+
 _COMMON = {"header": True, "quote": '"', "escape": '"', "multiLine": True,
            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
            "nullValue": "", "emptyValue": '""', "encoding": "UTF-8"}
 
 
-def write_csv(df: DataFrame, uri: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as a folder of headered CSV parts."""
+def write_csv(df: DataFrame, uri: str, mode: str = "errorifexists",
+              part_records: int = PART_RECORDS) -> None:
+    """Write ``df`` as a folder of headered CSV parts of at most ``part_records`` records."""
     opts = dict(_COMMON)
     opts.pop("multiLine")
-    df.write.mode(mode).options(**opts).csv(uri)
+    df.write.mode(mode).options(maxRecordsPerFile=part_records, **opts).csv(uri)
 
 
 def read_csv(spark: SparkSession, uri: str, schema: T.StructType | None = None,

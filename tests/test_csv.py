@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from estately import schema as S
 from estately.plans import forms
 from estately.sources import csv as CSV
@@ -22,6 +24,13 @@ def test_round_trip_keeps_quotes_newlines_spaces_and_blanks(spark, work_dir):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_an_export_has_parts_of_bounded_size(spark, work_dir):
+    df = spark.range(0, 450_000, 1, 1)
+    CSV.write_csv(df, f"{work_dir}/csv")
+    parts = CSV.read_csv(spark, f"{work_dir}/csv", df.schema).groupBy(F.input_file_name()).count()
+    assert sorted(r["count"] for r in parts.collect()) == [50_000, 200_000, 200_000]
+
+
 def test_import_quarantines_bad_records_and_reruns_replace(spark, work_dir):
     df = listings_df(spark, [listing(property_id="a", bhk=0), listing(property_id="b")])
     CSV.write_csv(df.toDF(*S.DISPLAY_HEADERS).coalesce(1), f"{work_dir}/in")
