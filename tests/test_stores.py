@@ -7,6 +7,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,3 +162,15 @@ def test_totals_of_kept_store_versions(spark, small_dir, keep):
         then = [conformed[r.submission_id] for r in accepted if r.submitted_at.date() <= day]
         want[day] = (len(listings) + len(then), want[None][1] + price("owner_price_per_sqft", then))
     assert got == dict(list(want.items())[-keep:])
+
+
+def test_partition_folders_are_written_side_by_side(spark, work_dir, monkeypatch):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before, during, save = spark.conf.get(name), [], DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, *args: (
+        during.append(int(spark.conf.get(name))), save(self, *args))[1])
+    df = spark.range(0, 100, 1, 1).selectExpr("id", "id % 20 AS kind")
+    VT.replace_table(df, f"{work_dir}/table", partition_by=["kind"])
+    assert during == [VT.OPEN_FOLDERS] and spark.conf.get(name) == before
+    back = VT.read_current(spark, f"{work_dir}/table")
+    assert sorted((r.id, r.kind) for r in back.collect()) == [(i, i % 20) for i in range(100)]
