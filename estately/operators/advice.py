@@ -109,6 +109,19 @@ def _call_partition(factory: ClientFactory, params: dict):
     return run
 
 
+def _waves(waiting: DataFrame, wave_calls: int) -> list[list[str]]:
+    """The names of the table's files in groups of at most ``wave_calls`` rows, as each file has."""
+    sizes = waiting.groupBy(F.col("_metadata.file_name").alias("name")).agg(F.count("*").alias("rows"))
+    waves, room = [], 0
+    for file in sizes.orderBy(F.desc("rows"), "name").collect():
+        if file.rows > room:
+            waves.append([])
+            room = wave_calls
+        waves[-1].append(file.name)
+        room -= file.rows
+    return waves
+
+
 def complete(df: DataFrame, prompt_col: str, client_factory: ClientFactory,
              partitions: int = CONCURRENT_CALLS, store: str | None = None,
              wave_calls: int = WAVE_CALLS, **params) -> DataFrame:
@@ -120,8 +133,8 @@ def complete(df: DataFrame, prompt_col: str, client_factory: ClientFactory,
     replies go to a new folder. ``calls`` counts how often the prompt was sent so far; rows
     without a prompt have 0 and neither reply nor error.
 
-    Prompts are sent in waves of about ``wave_calls``, and the replies of a wave are stored
-    before the next one starts. A run that breaks off loses the replies of its last wave only;
+    Prompts are sent in waves of at most ``wave_calls``, each from files of its own, and the
+    replies of a wave are stored before the next one starts. A run that breaks off loses the replies of its last wave only;
     the next run sends those prompts again. If an executor is lost, the prompts of its
     unfinished tasks are sent again.
     """
@@ -135,16 +148,14 @@ def complete(df: DataFrame, prompt_col: str, client_factory: ClientFactory,
            .select(F.col("_key").alias("key"), F.col(prompt_col).alias("prompt"))
            .dropDuplicates(["key"]).join(answered, "key", "left_anti"))
     waiting = new_run_dir(spark, "waiting-prompts")  # so that no wave finds them anew
-    write_table(due, waiting)
-    due = read_table(spark, waiting, schema=due.schema)
-    waves = max(1, -(-due.count() // wave_calls))
-    for wave in range(waves):
-        calls = (due.filter(F.pmod(F.xxhash64("key"), F.lit(waves)) == wave)
+    write_table(due, waiting, maxRecordsPerFile=wave_calls)
+    for files in _waves(read_table(spark, waiting, schema=due.schema), wave_calls):
+        calls = (spark.read.schema(due.schema).parquet(*[f"{waiting}/{name}" for name in files])
                  .repartition(partitions, "key")
                  .mapInPandas(_call_partition(client_factory, dict(params)), _CALLS))
         write_table(calls, store)
     replied = F.col("error").isNull()
-    calls = (spark.read.schema(_CALLS).parquet(store).groupBy(F.col("key").alias("_key"))
+    calls = (read_or_empty(spark, store, _CALLS).groupBy(F.col("key").alias("_key"))
              .agg(F.max("response").alias("response"),
                   F.when(~F.bool_or(replied), F.max_by("error", "called_at")).alias("error"),
                   F.count("*").cast("int").alias("calls")))

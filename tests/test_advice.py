@@ -116,3 +116,19 @@ def test_a_broken_run_keeps_the_replies_of_finished_waves(spark, work_dir):
     done = AD.complete(df, "prompt", lambda: Counting(sent), partitions=1, store=store, wave_calls=3)
     assert {(r.response, r.calls) for r in done.collect()} == {(f"PROMPT {k}", 1) for k in range(12)}
     assert len(os.listdir(sent)) == 12 + 7 - kept
+
+
+def test_each_wave_reads_only_its_own_prompts(spark, work_dir, monkeypatch):
+    store, write, read, sizes = f"{work_dir}/replies", AD.write_table, [], []
+
+    def noted(df, uri, **options):
+        write(df, uri, **options)
+        if uri == store:
+            read.append(set(df.inputFiles()))
+            sizes.append(spark.read.parquet(store).count())
+
+    monkeypatch.setattr(AD, "write_table", noted)
+    df = spark.createDataFrame([(k, f"prompt {k}") for k in range(60)], "id long, prompt string")
+    AD.complete(df, "prompt", flaky, store=store, wave_calls=8)
+    assert sizes[-1] == 60 and all(b - a <= 8 for a, b in zip([0, *sizes], sizes))
+    assert len(set().union(*read)) == sum(map(len, read))
