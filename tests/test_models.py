@@ -137,3 +137,10 @@ def test_a_refit_reads_new_rows_only(spark, small_dir, mid_dir, work_dir, monkey
     store = C.clean_listings(LS.read_store(spark, work_dir).select(*S.LISTING_COLUMNS))
     full = PM.training_report(*PM.train(store, M.SALE), M.SALE).first()
     assert second.rmse == pytest.approx(full.rmse, abs=1e-3)
+
+
+def test_valuing_requests_keeps_no_training_rows(spark, small_dir, work_dir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: kept.append(df) or df)
+    values = PM.rent_request_values(spark, small_dir, work_dir)
+    assert values.filter("predicted_rent is not null").count() > 0 and not kept
