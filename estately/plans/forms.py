@@ -356,13 +356,16 @@ def import_listings_csv(spark: SparkSession, uri: str, store: str,
     store's quarantine, the rest are stored with the failed rules of their
     cleaned form, partitioned by cleaned purpose. A rerun publishes a new
     version that replaces the old one. Returns the stored rows.
+
+    Both copies, staged and stored, are packed with Zstandard, as their texts are most of what
+    an import writes.
     """
     from pyspark.sql import types as T
     schema = T.StructType([T.StructField(h, f.dataType, True)
                            for h, f in zip(headers, S.LISTING_SCHEMA.fields)])
     raw = CSV.read_csv(spark, uri, schema, quarantine=True)
     staged = f"{store.rstrip('/')}/_staged"
-    VT.replace_table(raw, staged)
+    VT.replace_table(raw, staged, compression="zstd")
     parsed = VT.read_current(spark, staged)
     bad = parsed.filter(F.col(CSV.CORRUPT_COLUMN).isNotNull())
     VT.replace_table(bad.select(CSV.CORRUPT_COLUMN), f"{store.rstrip('/')}/_quarantine")
@@ -375,5 +378,5 @@ def import_listings_csv(spark: SparkSession, uri: str, store: str,
     out = checked.select(*[F.col(f"_raw_{c}").alias(c) for c in cols], "violations",
                          F.col("property_purpose").alias("purpose"))
     table = f"{store.rstrip('/')}/listings"
-    VT.replace_table(out, table, partition_by=["purpose"])
+    VT.replace_table(out, table, partition_by=["purpose"], compression="zstd")
     return VT.read_current(spark, table).select(*cols, "violations")

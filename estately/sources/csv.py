@@ -28,9 +28,13 @@ _COMMON = {"header": True, "quote": '"', "escape": '"', "multiLine": True,
 
 
 def write_csv(df: DataFrame, uri: str, mode: str = "errorifexists",
-              part_records: int = PART_RECORDS) -> None:
-    """Write ``df`` as a folder of headered CSV parts of at most ``part_records`` records."""
-    opts = dict(_COMMON)
+              part_records: int = PART_RECORDS, compression: str = "none") -> None:
+    """Write ``df`` as a folder of headered CSV parts of at most ``part_records`` records.
+
+    With ``compression="gzip"`` an export takes a fraction of the room. Each part is read by one
+    task anyway, so nothing is lost by it; ``read_csv`` knows compressed parts by their names.
+    """
+    opts = dict(_COMMON, compression=compression)
     opts.pop("multiLine")
     df.write.mode(mode).options(maxRecordsPerFile=part_records, **opts).csv(uri)
 

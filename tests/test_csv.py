@@ -31,6 +31,16 @@ def test_an_export_has_parts_of_bounded_size(spark, work_dir):
     assert sorted(r["count"] for r in parts.collect()) == [50_000, 200_000, 200_000]
 
 
+def test_import_reads_a_packed_export_and_packs_its_copies(spark, work_dir):
+    df = listings_df(spark, [listing(property_id=f"P{k}", address=f'{k} "Lotus",\nAdyar') for k in range(50)])
+    CSV.write_csv(df.toDF(*S.DISPLAY_HEADERS), f"{work_dir}/in", compression="gzip")
+    assert all(f.endswith(".csv.gz") for f in spark.read.text(f"{work_dir}/in").inputFiles())
+    out = forms.import_listings_csv(spark, f"{work_dir}/in", f"{work_dir}/store")
+    assert sorted(out.drop("violations").collect()) == sorted(df.collect())
+    staged = VT.read_current(spark, f"{work_dir}/store/_staged")
+    assert all(f.endswith(".zstd.parquet") for f in [*out.inputFiles(), *staged.inputFiles()])
+
+
 def test_import_quarantines_bad_records_and_reruns_replace(spark, work_dir):
     df = listings_df(spark, [listing(property_id="a", bhk=0), listing(property_id="b")])
     CSV.write_csv(df.toDF(*S.DISPLAY_HEADERS).coalesce(1), f"{work_dir}/in")
