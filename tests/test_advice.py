@@ -13,7 +13,9 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from estately.operators import advice as AD
+from estately.operators import search as SR
 from estately.plans import advice as PA
+from helpers import listing, listings_df
 
 
 class Flaky:
@@ -132,3 +134,20 @@ def test_each_wave_reads_only_its_own_prompts(spark, work_dir, monkeypatch):
     AD.complete(df, "prompt", flaky, store=store, wave_calls=8)
     assert sizes[-1] == 60 and all(b - a <= 8 for a, b in zip([0, *sizes], sizes))
     assert len(set().union(*read)) == sum(map(len, read))
+
+
+@pytest.mark.parametrize("job", [
+    PA.answered_after_outage,
+])
+def test_patterns_multiply_only_listings_that_can_be_picked(spark, work_dir, monkeypatch, job):
+    listings_df(spark, [listing(property_id=f"P{k:02d}") for k in range(40)]).write.parquet(
+        f"{work_dir}/listings.parquet")
+    spark.createDataFrame([(1, "buy", "adyar", None, 4, None), (2, "buy", None, "villa", None, 5)],
+                          "request_id long, property_purpose string, locality string, "
+                          "house_type string, bhk int, property_age int").write.parquet(
+        f"{work_dir}/search_requests.parquet")
+    given, matches = [], SR.asked_matches
+    monkeypatch.setattr(SR, "asked_matches",
+                        lambda rows, *rest: given.append(rows.count()) or matches(rows, *rest))
+    assert job(spark, work_dir).count() == 2
+    assert given == [10, 10]
