@@ -140,6 +140,7 @@ def test_each_wave_reads_only_its_own_prompts(spark, work_dir, monkeypatch):
     PA.answered_after_outage,
     PA.completed_prompts,
     PA.recommendations,
+    PA.shortlist_prompts,
 ])
 def test_patterns_multiply_only_listings_that_can_be_picked(spark, work_dir, monkeypatch, job):
     listings_df(spark, [listing(property_id=f"P{k:02d}") for k in range(40)]).write.parquet(
