@@ -24,6 +24,12 @@ def test_second_price_check_fits_nothing_and_agrees(spark, small_dir, work_dir,
     assert rows(pricing.price_checks(spark, small_dir, work_dir).collect()) == rows(first)
 
 
+def test_price_checks_keep_no_training_rows(spark, small_dir, work_dir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: kept.append(df) or df)
+    assert pricing.price_checks(spark, small_dir, work_dir).count() > 0 and not kept
+
+
 def test_backtest_matches_numpy(spark, small_dir):
     got = {r.weighting: r for r in pricing.sale_model_backtest(spark, small_dir).collect()}
     listings = changes.change_store(spark, small_dir).filter("updated_at is not null")
