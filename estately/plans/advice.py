@@ -86,31 +86,51 @@ def described_listings(listings: DataFrame) -> DataFrame:
     return listings.withColumn("description", F.concat_ws("\n", *lines))
 
 
-def shortlist_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per search request, a prompt presenting its shortlisted listings without contacts.
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written once and read back: later steps know its size and don't compute it anew."""
+    folder = new_run_dir(df.sparkSession, name)
+    write_table(df, folder)
+    return read_table(df.sparkSession, folder, schema=df.schema)
 
-    Matches rank by property id, ties between rows of one id by their other
-    columns in table order, so equal inputs give equal prompts. Requests that
-    ask the same share one prompt. The ids on a shortlist are found on narrow
-    rows (id and search keys); only the rows of these ids are then read whole,
-    ranked by all columns and described.
+
+def _asked_prompts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The search requests with ``first_id``, the least id that asks the same, and the prompts
+    of these first requests.
+
+    The ids on a shortlist are found on narrow rows (id and search keys); only the rows of
+    these ids are then read whole, ranked by all columns and described. The ids are few beside
+    the listings, and written first, so the listings need no shuffle to be compared with them.
     """
-    requests = SR.with_first_request(
-        distinct_by(load(spark, data_dir, "search_requests"), "request_id"))
+    requests = _kept(SR.with_first_request(
+        distinct_by(load(spark, data_dir, "search_requests"), "request_id")), "asked-requests")
     asked = requests.filter(F.col("request_id") == F.col("first_id")).drop("first_id")
     listings = load(spark, data_dir, "listings")
     order = listings.columns
-    ids = (SR.shortlist(listings, asked, n=10)
-           .select(F.col("property_id").alias("_id")).distinct())
+    ids = _kept(SR.shortlist(listings, asked, n=10)
+                .select(F.col("property_id").alias("_id")).distinct(), "shortlisted-ids")
     whole = listings.join(ids, F.col("property_id").eqNullSafe(F.col("_id")), "left_semi")
     shortlisted = SR.shortlist(described_listings(whole), asked, n=10, order_by=order,
                                listing_cols=("description",))
-    prompts = AD.recommendation_prompts(asked, shortlisted)
+    return requests, AD.recommendation_prompts(asked, shortlisted)
+
+
+def _for_all(requests: DataFrame, first: DataFrame) -> DataFrame:
+    """The rows of first requests for every request that asks the same."""
     return (requests.select("request_id", "first_id")
-            .join(prompts.withColumnRenamed("request_id", "first_id"), "first_id")
+            .join(first.withColumnRenamed("request_id", "first_id"), "first_id")
             .drop("first_id"))
 
 
+def shortlist_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search request, a prompt presenting its shortlisted listings without contacts.
+
+    Matches rank by property id, ties between rows of one id by their other
+    columns in table order, so equal inputs give equal prompts. Requests that
+    ask the same share one prompt.
+    """
+    return _for_all(*_asked_prompts(spark, data_dir))
+
+
 def completed_prompts(spark: SparkSession, data_dir: str,
                       client_factory: AD.ClientFactory = AD.dry_run_client) -> DataFrame:
     """Every recommendation prompt sent to the client, with stripped reply and error."""

@@ -154,3 +154,29 @@ def test_patterns_multiply_only_listings_that_can_be_picked(spark, work_dir, mon
                         lambda rows, *rest: given.append(rows.count()) or matches(rows, *rest))
     assert job(spark, work_dir).count() == 2
     assert given == [10, 10]
+
+
+@pytest.fixture
+def asked_alike(spark, work_dir):
+    """A folder with made-up listings and 30 requests that ask for two different things."""
+    listings_df(spark, [listing(property_id=f"P{k:02d}") for k in range(40)]).write.parquet(
+        f"{work_dir}/listings.parquet")
+    spark.createDataFrame([(k, "buy", None, None, 4 if k % 2 else None, None) for k in range(30)],
+                          "request_id long, property_purpose string, locality string, "
+                          "house_type string, bhk int, property_age int").write.parquet(
+        f"{work_dir}/search_requests.parquet")
+    return work_dir
+
+
+def test_shortlisted_rows_are_found_without_a_shuffle_of_all_listings(spark, asked_alike):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "50k")
+    try:
+        prompts = PA.shortlist_prompts(spark, asked_alike)
+        plan = prompts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    joins = [line for line in plan.splitlines() if "_id#" in line and "LeftSemi" in line
+             and "property_id#" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
