@@ -146,7 +146,8 @@ def complete(df: DataFrame, prompt_col: str, client_factory: ClientFactory,
     answered = read_or_empty(spark, store, _CALLS).filter("error is null").select("key")
     due = (keyed.filter(F.col(prompt_col).isNotNull())
            .select(F.col("_key").alias("key"), F.col(prompt_col).alias("prompt"))
-           .dropDuplicates(["key"]).join(answered, "key", "left_anti"))
+           .distinct()  # hashed; with dropDuplicates every copy of a prompt would be sorted
+           .join(answered, "key", "left_anti"))
     waiting = new_run_dir(spark, "waiting-prompts")  # so that no wave finds them anew
     write_table(due, waiting, maxRecordsPerFile=wave_calls)
     for files in _waves(read_table(spark, waiting, schema=due.schema), wave_calls):

@@ -131,11 +131,16 @@ def shortlist_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_all(*_asked_prompts(spark, data_dir))
 
 
+def _completed(spark: SparkSession, data_dir: str, client_factory: AD.ClientFactory) -> DataFrame:
+    """``shortlist_prompts`` with replies, which are fetched before the requests share them."""
+    requests, prompts = _asked_prompts(spark, data_dir)
+    return _for_all(requests, AD.complete(_kept(prompts, "prompts"), "prompt", client_factory))
+
+
 def completed_prompts(spark: SparkSession, data_dir: str,
                       client_factory: AD.ClientFactory = AD.dry_run_client) -> DataFrame:
     """Every recommendation prompt sent to the client, with stripped reply and error."""
-    prompts = shortlist_prompts(spark, data_dir).filter(F.col("prompt").isNotNull())
-    return AD.complete(prompts, "prompt", client_factory).select(
+    return _completed(spark, data_dir, client_factory).filter(F.col("prompt").isNotNull()).select(
         "request_id", "prompt", "response", "error")
 
 
@@ -157,10 +162,10 @@ def answered_after_outage(spark: SparkSession, data_dir: str, store: str | None
     In the first run some calls fail, as in a partial outage of the model; the second sends
     only those again. ``calls`` is the number of times each request's prompt was sent.
     """
-    store, kept = store or new_run_dir(spark, "replies"), new_run_dir(spark, "prompts")
-    write_table(shortlist_prompts(spark, data_dir), kept)
-    prompts = read_table(spark, kept)
+    store = store or new_run_dir(spark, "replies")
+    requests, prompts = _asked_prompts(spark, data_dir)
+    prompts = _kept(prompts, "prompts")
     for client in (lambda: AD.DigestClient(failing="0"), AD.DigestClient):
         done = AD.complete(prompts, "prompt", client, store=store)
     reply = F.when(F.col("prompt").isNull(), NO_DATA_MESSAGE).otherwise(F.col("response"))
-    return done.select("request_id", "prompt", reply.alias("reply"), "calls")
+    return _for_all(requests, done.select("request_id", "prompt", reply.alias("reply"), "calls"))

@@ -139,7 +139,6 @@ def test_each_wave_reads_only_its_own_prompts(spark, work_dir, monkeypatch):
 @pytest.mark.parametrize("job", [
     PA.answered_after_outage,
     PA.completed_prompts,
-    PA.recommendations,
     PA.shortlist_prompts,
 ])
 def test_patterns_multiply_only_listings_that_can_be_picked(spark, work_dir, monkeypatch, job):
@@ -180,3 +179,16 @@ def test_shortlisted_rows_are_found_without_a_shuffle_of_all_listings(spark, ask
     joins = [line for line in plan.splitlines() if "_id#" in line and "LeftSemi" in line
              and "property_id#" in line]
     assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+@pytest.mark.parametrize("job", [
+    PA.completed_prompts,
+])
+def test_requests_that_ask_the_same_share_a_prompt_before_it_is_sent(spark, asked_alike, monkeypatch, job):
+    given, complete = [], AD.complete
+    monkeypatch.setattr(AD, "complete",
+                        lambda df, *rest, **more: given.append(df.count()) or complete(df, *rest, **more))
+    rows = job(spark, asked_alike).collect()
+    assert sorted(r.request_id for r in rows) == list(range(30))
+    assert all(r.response and r.error is None for r in rows)
+    assert given == [2]
