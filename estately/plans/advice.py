@@ -147,9 +147,7 @@ def completed_prompts(spark: SparkSession, data_dir: str,
 def recommendations(spark: SparkSession, data_dir: str,
                     client_factory: AD.ClientFactory = AD.dry_run_client) -> DataFrame:
     """For each search request, a recommendation among its shortlist, or a fixed message."""
-    prompts = shortlist_prompts(spark, data_dir)
-    done = AD.complete(prompts, "prompt", client_factory)
-    return done.select(
+    return _completed(spark, data_dir, client_factory).select(
         "request_id", "listings_in_prompt",
         F.when(F.col("listings_in_prompt") == 0, F.lit(NO_MATCH_MESSAGE))
         .otherwise(F.col("response")).alias("response"), "error")

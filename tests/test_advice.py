@@ -139,6 +139,7 @@ def test_each_wave_reads_only_its_own_prompts(spark, work_dir, monkeypatch):
 @pytest.mark.parametrize("job", [
     PA.answered_after_outage,
     PA.completed_prompts,
+    PA.recommendations,
     PA.shortlist_prompts,
 ])
 def test_patterns_multiply_only_listings_that_can_be_picked(spark, work_dir, monkeypatch, job):
@@ -183,6 +184,7 @@ def test_shortlisted_rows_are_found_without_a_shuffle_of_all_listings(spark, ask
 
 @pytest.mark.parametrize("job", [
     PA.completed_prompts,
+    PA.recommendations,
 ])
 def test_requests_that_ask_the_same_share_a_prompt_before_it_is_sent(spark, asked_alike, monkeypatch, job):
     given, complete = [], AD.complete
