@@ -254,12 +254,13 @@ def assign_ids(new: DataFrame, taken_ids: DataFrame, key: str = "submission_id",
     Of rows with equal content, all but the one with the least ``key`` are told apart by their
     keys. Fails when fewer ids are free than there are rows.
     """
-    from estately.session import storage_root
+    from estately.session import small_methods, storage_root
     storage_root(new.sparkSession)  # checkpoints go to the session's shared folder
     inner = min(_INNER_DIGITS, width)
     outer = width - inner
     cols = content_cols or [c for c in new.columns if c != key]
-    rows = new.select(key, content_hash(new, cols).alias("_h")).checkpoint()
+    with small_methods(new.sparkSession):
+        rows = new.select(key, content_hash(new, cols).alias("_h")).checkpoint()
     first = rows.groupBy("_h").agg(F.min(key).alias("_first"))
     again = F.sha2(F.concat_ws(":", "_h", F.col(key).cast("string")), 256)
     rows = rows.join(first, "_h").select(

@@ -7,7 +7,7 @@ written) or copied in as batch -1. Rows appended from submissions
 keep their ``submission_id`` and ``submitted_at``. Batch ``n`` is decided
 against batches below ``n`` only, and a second run of it takes the place of
 the first (rows, statuses, rejects), so a batch run twice, after a failure or
-a stream restart, appends once. Two small tables beside the rows spare a batch from reading all
+a stream restart, appends once. ``<root>/submissions`` keeps each batch as it came. Two small tables beside the rows spare a batch from reading all
 of them: ``<root>/identities``, in folders by a hash of the identity, of which a batch reads
 those that its submissions fall into, and ``<root>/ids-<width>``, the ids of that form in use. ``<root>/_last`` names the last finished batch, and
 ``next_batch`` the number for new submissions: an unfinished batch is repeated
@@ -207,8 +207,10 @@ def ingest_batch(spark: SparkSession, subs: DataFrame, root: str, batch: int,
     """Validate, deduplicate, give ids to and append one batch of distinct submissions.
 
     Returns ``submission_id, status, reasons, property_id`` read back from the
-    batch's stored status partition.
+    batch's stored status partition. The submissions are stored first, as each step reads them
+    and ``subs`` may be costly to compute.
     """
+    subs = VT.write_batch(subs, _dir(root, "submissions"), batch)
     statuses = I.submission_statuses(subs, known_identities(spark, subs, root, batch), list(order))
     statuses = VT.write_batch(statuses, _dir(root, "decided"), batch)
     accepted = subs.join(statuses.filter(F.col("status") == "accepted")

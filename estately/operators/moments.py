@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estately.operators import model as M
-from estately.session import ship_package
+from estately.session import ship_package, small_methods
 
 SCHEMA = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType()),
                        T.StructField("total", T.DoubleType())])
@@ -92,7 +92,8 @@ def fit_from_moments(sums: DataFrame, spec: M.ModelSpec) -> PipelineModel:
     for each column, at equal distances on both sides of the mean.
     """
     spark = sums.sparkSession
-    total = {(r.a, r.b): r.total for r in sums.collect()}
+    with small_methods(spark):
+        total = {(r.a, r.b): r.total for r in sums.collect()}
     levels = []
     for c in spec.categoricals:
         counts = {a[len(c) + 1:]: n for (a, b), n in total.items() if a == b and a.startswith(f"{c}=")}

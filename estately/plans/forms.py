@@ -10,7 +10,7 @@ from estately.operators import clean as C
 from estately.operators import ingest as I
 from estately.operators import listing_store as LS
 from estately.operators import validate as V
-from estately.plans.common import distinct_by, load, sql_list
+from estately.plans.common import distinct_by, load, sql_list, whole_rows_by
 from estately.plans.listings import CLEAN_EXPRS, CLEANED_LISTINGS_SQL
 from estately.session import new_run_dir
 from estately.sources import csv as CSV
@@ -313,8 +313,8 @@ def ingested_submissions(spark: SparkSession, data_dir: str, store: str | None =
     """
     if store is None or not LS.store_exists(spark, store):
         store = seeded_listing_store(spark, data_dir, store)
-    return LS.ingest_batch(spark, _submissions(spark, data_dir), store,
-                           LS.next_batch(spark, store))
+    subs = whole_rows_by(load(spark, data_dir, "submissions"), "submission_id")
+    return LS.ingest_batch(spark, subs, store, LS.next_batch(spark, store))
 
 
 def compacted_listing_store(spark: SparkSession, data_dir: str, keep: int = 30) -> DataFrame:
@@ -323,7 +323,8 @@ def compacted_listing_store(spark: SparkSession, data_dir: str, keep: int = 30)
     The accepted submissions are appended day by day, so the store has a version for each day.
     """
     accepted = seeded_listing_store(spark, data_dir)
-    LS.ingest_batch(spark, _submissions(spark, data_dir), accepted, LS.next_batch(spark, accepted))
+    subs = whole_rows_by(load(spark, data_dir, "submissions"), "submission_id")
+    LS.ingest_batch(spark, subs, accepted, LS.next_batch(spark, accepted))
     rows = LS.read_store(spark, accepted, with_batch=True).filter(F.col("batch") > LS.INITIAL_BATCH)
     store = seeded_listing_store(spark, data_dir)
     LS.append_days(rows, store)

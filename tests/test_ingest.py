@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from estately.operators import ingest as I
 from estately.operators import listing_store as LS
+from estately.plans.common import whole_rows_by
 from helpers import listing, listings_df
 
 SUB_COLS = [
@@ -173,3 +174,27 @@ def test_a_batch_reads_only_the_folders_of_its_identities(spark, work_dir):
         **ok, "square_feet": 1501, "address": "1 MAIN ROAD ", "owner_email": "O1@example.com"})], SCHEMA),
         work_dir, 1)
     assert {r.submission_id: r.reasons for r in again.collect()} == {2: [], 3: ["repeat"]}
+
+
+def test_batch_is_computed_once(spark, work_dir):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            computed.add(1)
+            yield row
+
+    LS.create_store(spark, work_dir, listings_df(spark, [listing(property_id="PROP-1")]))
+    subs = spark.createDataFrame([sub(i) for i in range(5)], SCHEMA)
+    subs = spark.createDataFrame(subs.rdd.mapPartitions(counted), subs.schema)
+    limit = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    assert LS.ingest_batch(spark, subs, work_dir, 0).count() == 5
+    assert computed.value == 5
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == limit
+
+
+def test_whole_rows_keep_one_copy_and_all_columns(spark):
+    subs = spark.createDataFrame([sub(1), sub(1), sub(2, view=None, security=[])], SCHEMA)
+    got = whole_rows_by(subs, "submission_id")
+    assert got.columns == subs.columns
+    assert sorted(got.collect()) == sorted(subs.distinct().collect())
